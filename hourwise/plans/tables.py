@@ -377,3 +377,27 @@ def backfill_load(spark: SparkSession, sf_dir: str, train_start=dt.date(2025, 9,
     return spine.join(counted, ["series_id", "chunk_start"], "left").select(
         "series_id", "chunk_start", "chunk_end", F.coalesce("stored_rows", F.lit(0)).cast("long").alias("stored_rows")
     )
+
+
+# --------------------------------------------------------------- streaming
+
+
+def streaming_load_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stream landed readings into the raw log and keep hourly load current; return it."""
+    from hourwise.streaming.ingest import streaming_load_ingest as run
+
+    return run(prepare(spark), sf_dir, store_dir(spark, sf_dir, "streaming_load_ingest"))
+
+
+def streaming_weather_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stream weather payloads into the fixed-lead weather store; return it."""
+    from hourwise.streaming.ingest import streaming_weather_ingest as run
+
+    return run(prepare(spark), sf_dir, store_dir(spark, sf_dir, "streaming_weather_ingest"))
+
+
+def streaming_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stream readings and reconcile each newest run once its day is complete; return the metrics."""
+    from hourwise.streaming.ingest import streaming_reconcile as run
+
+    return run(prepare(spark), sf_dir, store_dir(spark, sf_dir, "streaming_reconcile"))
