@@ -9,7 +9,7 @@ mean is combined map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourwise.functions.timefn import one_hour, check_whole_hours, hour_sequence, lit_instant
@@ -20,16 +20,28 @@ HOURLY_COLUMNS = ["series_id", "observed_at", "actual_load_mw", "valid_readings"
 
 
 def clean_store(landed: DataFrame) -> DataFrame:
-    """Raw store of series without any conflicting instant, values parsed."""
-    latest = latest_revisions(landed)
+    """Raw store of series without any conflicting instant, values parsed, with each instant's hour."""
+    latest = latest_revisions(landed, by_hour=True)
     bad = conflicting_series(latest)
     return (
         latest.where(~F.col("conflict"))
         .join(bad, on="series_id", how="left_anti")
-        .select("series_id", "observed_at", parse_reading(F.col("text")).alias("actual_load_mw"))
+        .select("series_id", "hour", "observed_at", parse_reading(F.col("text")).alias("actual_load_mw"))
     )
 
 
+def exact_order_mean(values: Column) -> Column:
+    """Mean of the non-NULL values, added in ascending order.
+
+    Adding in a fixed order makes the result independent of how rows were
+    partitioned, so reruns and other engines agree to the last bit. A group is
+    one series-hour, bounded by the number of distinct instants in an hour.
+    """
+    ordered = F.array_sort(F.collect_list(values))
+    total = F.aggregate(ordered, F.lit(0.0), lambda acc, x: acc + x)
+    return F.when(F.size(ordered) > 0, total / F.size(ordered))
+
+
 def resample_hourly(store: DataFrame, start=None, end=None) -> DataFrame:
     """Dense hourly series of a cleaned store (series_id, observed_at, actual_load_mw).
 
@@ -39,8 +51,10 @@ def resample_hourly(store: DataFrame, start=None, end=None) -> DataFrame:
     """
     check_whole_hours(start, end)
     bounded = in_window(store, start, end)
-    hours = bounded.groupBy("series_id", F.date_trunc("hour", "observed_at").alias("observed_at")).agg(
-        F.avg("actual_load_mw").alias("actual_load_mw"),
+    if "hour" not in bounded.columns:
+        bounded = bounded.withColumn("hour", F.date_trunc("hour", "observed_at"))
+    hours = bounded.groupBy("series_id", F.col("hour").alias("observed_at")).agg(
+        exact_order_mean(F.col("actual_load_mw")).alias("actual_load_mw"),
         F.count("actual_load_mw").cast("int").alias("valid_readings"),
     )
     if start is not None and end is not None:

@@ -24,18 +24,26 @@ KEY = ["series_id", "observed_at"]
 STORE_COLUMNS = ["series_id", "observed_at", "actual_load_mw", "area_code", "source", "source_fetched_at"]
 
 
-def latest_revisions(landed: DataFrame) -> DataFrame:
+def latest_revisions(landed: DataFrame, by_hour: bool = False) -> DataFrame:
     """One row per placed instant: the newest text, its provenance and a conflict flag.
 
     Columns: series_id, observed_at, text, area_code, source, source_fetched_at, conflict.
-    Rows with a NULL observed_at cannot be placed and are left out.
+    Rows with a NULL observed_at cannot be placed and are left out. With
+    `by_hour`, readings are shuffled once by (series_id, hour) and the result
+    keeps an `hour` column, so a following per-hour aggregation needs no
+    second exchange.
     """
     fetched = F.unix_micros("source_fetched_at")
     present = F.col("actual_load_mw").isNotNull().cast("int")
     text = F.col("actual_load_mw")
+    placed = landed.where(F.col("observed_at").isNotNull())
+    keys = list(KEY)
+    if by_hour:
+        placed = placed.withColumn("hour", F.date_trunc("hour", "observed_at")).repartition("series_id", "hour")
+        keys = ["series_id", "hour", "observed_at"]
     agg = (
-        landed.where(F.col("observed_at").isNotNull())
-        .groupBy(*KEY)
+        placed
+        .groupBy(*keys)
         .agg(
             F.max(
                 F.struct(
@@ -51,7 +59,7 @@ def latest_revisions(landed: DataFrame) -> DataFrame:
     )
     conflict = (F.col("hi.p") != F.col("lo.p")) | F.coalesce(F.col("hi.t") != F.col("lo.t"), F.lit(False))
     return agg.select(
-        *KEY,
+        *keys,
         F.col("hi.t").alias("text"),
         F.col("hi.a").alias("area_code"),
         F.col("hi.s").alias("source"),

@@ -40,7 +40,10 @@ clean AS (
 ),
 hours AS (
     SELECT series_id, date_trunc('hour', observed_at) AS observed_at,
-           avg(actual_load_mw) AS actual_load_mw, count(actual_load_mw) AS valid_readings
+           CASE WHEN count(actual_load_mw) > 0
+                THEN list_reduce(list_sort(list(actual_load_mw) FILTER (WHERE actual_load_mw IS NOT NULL)),
+                                 lambda a, b: a + b) / count(actual_load_mw) END AS actual_load_mw,
+           count(actual_load_mw) AS valid_readings
     FROM clean
     GROUP BY 1, 2
 ),
