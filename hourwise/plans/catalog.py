@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hourwise.plans import features, forecasts, load, tables
+from hourwise.plans import features, forecasts, load, tables, training
 
 JOBS = {
     "hourly_load": load.hourly_load,
@@ -73,4 +73,14 @@ JOBS = {
     "streaming_load_ingest": tables.streaming_load_ingest,
     "streaming_weather_ingest": tables.streaming_weather_ingest,
     "streaming_reconcile": tables.streaming_reconcile,
+    "round_selection": training.round_selection,
+    "point_model_train": training.point_model_train,
+    "quantile_models_train": training.quantile_models_train,
+    "fixed_round_refit": training.fixed_round_refit,
+    "historical_training": training.historical_training,
+    "production_refit": training.production_refit,
+    "calibrate_model_intervals": training.calibrate_model_intervals,
+    "evaluation_report": training.evaluation_report,
+    "batch_scoring": training.batch_scoring,
+    "daily_forecast": training.daily_forecast,
 }
