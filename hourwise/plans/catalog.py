@@ -47,6 +47,7 @@ JOBS = {
     "current_daily_metrics": forecasts.current_daily_metrics,
     "range_summary": forecasts.range_summary,
     "dashboard_data": forecasts.dashboard_data,
+    "horizon_integrity_check": forecasts.horizon_integrity_check,
     "holiday_lookup": features.holiday_lookup,
     "holiday_vocabulary": features.holiday_vocabulary,
     "calendar_fields": features.calendar_fields,

@@ -351,3 +351,35 @@ def dashboard_data(spark: SparkSession, sf_dir: str, today=TODAY, range_name="30
         F.coalesce("chart_rows", zero).alias("chart_rows"),
         F.coalesce("metric_rows", zero).alias("metric_rows"),
     )
+
+
+def horizon_violations(runs: DataFrame, values: DataFrame) -> DataFrame:
+    """(run_id, rule, valid_at) for every way a run's values miss its local day's real hours."""
+    from hourwise.functions.timefn import day_hours, is_whole_hour, local_midnight
+
+    expected = runs.select("run_id", F.explode(day_hours(F.col("forecast_date"))).alias("valid_at"))
+    stored = values.join(runs.select("run_id"), "run_id", "left_semi").groupBy("run_id", "valid_at").agg(
+        F.count("*").alias("copies")
+    )
+    missing = expected.join(stored, ["run_id", "valid_at"], "left_anti").select(
+        "run_id", F.lit("missing_hour").alias("rule"), "valid_at"
+    )
+    whole = stored.where(is_whole_hour(F.col("valid_at")))
+    extra = whole.join(expected, ["run_id", "valid_at"], "left_anti").select(
+        "run_id", F.lit("extra_hour").alias("rule"), "valid_at"
+    )
+    not_whole = stored.where(~is_whole_hour(F.col("valid_at"))).select(
+        "run_id", F.lit("not_whole_hour").alias("rule"), "valid_at"
+    )
+    duplicate = stored.where(F.col("copies") > 1).select("run_id", F.lit("duplicate").alias("rule"), "valid_at")
+    bounds = runs.where(
+        (F.col("horizon_start") != local_midnight(F.col("forecast_date")))
+        | (F.col("horizon_end") != local_midnight(F.date_add("forecast_date", 1)))
+    ).select("run_id", F.lit("bad_bounds").alias("rule"), F.lit(None).cast("timestamp").alias("valid_at"))
+    return missing.unionByName(extra).unionByName(not_whole).unionByName(duplicate).unionByName(bounds)
+
+
+def horizon_integrity_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Runs whose values do not cover exactly the real hours of their local day, once each, on whole hours."""
+    t = _tables(spark, sf_dir)
+    return horizon_violations(t.forecast_runs, t.forecast_values)
