@@ -9,7 +9,7 @@ mean is combined map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourwise.functions.timefn import one_hour, check_whole_hours, hour_sequence, lit_instant
@@ -75,6 +75,41 @@ def resample_hourly(store: DataFrame, start=None, end=None) -> DataFrame:
     )
 
 
+def dense_hourly(landed: DataFrame) -> DataFrame:
+    """Unbounded hourly load in one pass over the landed rows.
+
+    Readings are shuffled once by (series_id, hour); the newest revision per
+    instant and the hourly mean are computed on that partitioning. Hourly rows
+    (far fewer than readings) are then shuffled once by series, where a window
+    drops series holding any conflicting instant and `lead` emits the empty
+    hours up to the next present hour, so no spine join or second scan is needed.
+    """
+    latest = latest_revisions(landed, by_hour=True)
+    value = F.when(~F.col("conflict"), parse_reading(F.col("text")))
+    hours = latest.groupBy("series_id", "hour").agg(
+        exact_order_mean(value).alias("actual_load_mw"),
+        F.count(value).cast("int").alias("valid_readings"),
+        F.bool_or("conflict").alias("has_conflict"),
+    )
+    w = Window.partitionBy("series_id").orderBy("hour")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = hours.select(
+        "*",
+        F.bool_or("has_conflict").over(whole).alias("excluded"),
+        F.lead("hour").over(w).alias("next_hour"),
+    ).where(~F.col("excluded"))
+    empty = F.transform(
+        hour_sequence(F.col("hour") + one_hour(), F.coalesce(F.col("next_hour"), F.col("hour") + one_hour())),
+        lambda h: F.struct(h.alias("observed_at"), F.lit(None).cast("double").alias("actual_load_mw"),
+                           F.lit(0).alias("valid_readings")),
+    )
+    present = F.struct(F.col("hour").alias("observed_at"), "actual_load_mw", "valid_readings")
+    rows = marked.select("series_id", F.explode(F.concat(F.array(present), empty)).alias("r"))
+    return rows.select("series_id", "r.observed_at", "r.actual_load_mw", F.col("r.valid_readings").cast("int").alias("valid_readings"))
+
+
 def hourly_load(landed: DataFrame, start=None, end=None) -> DataFrame:
     """Landed readings to the dense hourly load of every non-conflicting series."""
+    if start is None and end is None:
+        return dense_hourly(landed)
     return resample_hourly(clean_store(landed), start, end)
