@@ -38,7 +38,8 @@ def weather_store_of(t: Tables, lead: int = DEFAULT_WEATHER_LEAD, start=None, en
 
 
 def labeled_frame(t: Tables) -> DataFrame:
-    return feat_ops.labeled_features(hourly_op(t.load_readings), t.holiday_calendar, weather_store_of(t))
+    hourly = hourly_op(t.load_readings).checkpoint()
+    return feat_ops.labeled_features(hourly, t.holiday_calendar, weather_store_of(t))
 
 
 # ------------------------------------------------------------- calendar

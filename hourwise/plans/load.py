@@ -42,8 +42,13 @@ def _tables(spark: SparkSession, sf_dir: str) -> Tables:
 
 
 def hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Unbounded hourly load of every non-conflicting series."""
-    return hourly_op(_tables(spark, sf_dir).load_readings)
+    """Unbounded hourly load of every non-conflicting series, computed once.
+
+    Jobs read the hourly frame several times (extent, clock fold, labels), so
+    it is checkpointed to the cluster's checkpoint folder: one pass over the
+    raw readings, and a lost executor recomputes nothing upstream of it.
+    """
+    return hourly_op(_tables(spark, sf_dir).load_readings).checkpoint()
 
 
 # ---------------------------------------------------------------- raw store
@@ -360,7 +365,7 @@ def series_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count("*").alias("stored_instants"),
     )
     conflicts = latest_revisions(landed).groupBy("series_id").agg(F.count_if("conflict").alias("conflicts"))
-    h = hourly_op(landed)
+    h = hourly_op(landed).checkpoint()
     hourly_stats = h.groupBy("series_id").agg(
         F.count("*").alias("hours"), F.count_if(F.col("actual_load_mw").isNull()).alias("missing_hours")
     )
