@@ -75,25 +75,35 @@ def resample_hourly(store: DataFrame, start=None, end=None) -> DataFrame:
     )
 
 
-def dense_hourly(landed: DataFrame) -> DataFrame:
-    """Unbounded hourly load in one pass over the landed rows.
+HOUR_STATE_COLUMNS = ["series_id", "hour", "actual_load_mw", "valid_readings", "has_conflict"]
+
+
+def hour_states(landed: DataFrame) -> DataFrame:
+    """Per (series_id, hour): mean and count of valid newest readings, and whether any instant conflicts.
 
     Readings are shuffled once by (series_id, hour); the newest revision per
-    instant and the hourly mean are computed on that partitioning. Hourly rows
-    (far fewer than readings) are then shuffled once by series, where a window
-    drops series holding any conflicting instant and `lead` emits the empty
-    hours up to the next present hour, so no spine join or second scan is needed.
+    instant and the hourly aggregate both run on that partitioning.
     """
     latest = latest_revisions(landed, by_hour=True)
     value = F.when(~F.col("conflict"), parse_reading(F.col("text")))
-    hours = latest.groupBy("series_id", "hour").agg(
+    return latest.groupBy("series_id", "hour").agg(
         exact_order_mean(value).alias("actual_load_mw"),
         F.count(value).cast("int").alias("valid_readings"),
         F.bool_or("conflict").alias("has_conflict"),
     )
+
+
+def densify_hours(states: DataFrame) -> DataFrame:
+    """Dense hourly rows from per-hour states.
+
+    Hourly states (far fewer than readings) are shuffled once by series; a
+    window drops series holding any conflicting instant and `lead` emits the
+    empty hours up to the next present hour, so no spine join is needed. A
+    window partition holds one row per hour of a series, bounded by time.
+    """
     w = Window.partitionBy("series_id").orderBy("hour")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marked = hours.select(
+    marked = states.select(
         "*",
         F.bool_or("has_conflict").over(whole).alias("excluded"),
         F.lead("hour").over(w).alias("next_hour"),
@@ -105,7 +115,14 @@ def dense_hourly(landed: DataFrame) -> DataFrame:
     )
     present = F.struct(F.col("hour").alias("observed_at"), "actual_load_mw", "valid_readings")
     rows = marked.select("series_id", F.explode(F.concat(F.array(present), empty)).alias("r"))
-    return rows.select("series_id", "r.observed_at", "r.actual_load_mw", F.col("r.valid_readings").cast("int").alias("valid_readings"))
+    return rows.select("series_id", "r.observed_at", "r.actual_load_mw",
+                       F.col("r.valid_readings").cast("int").alias("valid_readings"))
+
+
+def dense_hourly(landed: DataFrame) -> DataFrame:
+    """Unbounded hourly load in one pass over the landed rows: one shuffle of
+    readings by (series_id, hour), then one shuffle of hourly rows by series."""
+    return densify_hours(hour_states(landed))
 
 
 def hourly_load(landed: DataFrame, start=None, end=None) -> DataFrame:

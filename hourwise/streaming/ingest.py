@@ -18,21 +18,19 @@ from pyspark.sql import types as T
 from hourwise.config import DEFAULT_WEATHER_LEAD
 from hourwise.functions.timefn import local_date
 from hourwise.operators import runs as run_ops
-from hourwise.operators.hourly import hourly_load
+from hourwise.operators.hourly import densify_hours, hour_states, hourly_load
 from hourwise.plans.load import actual_day_gate_frame
 from hourwise.sources import payloads as payload_ops
 from hourwise.sources import store
 from hourwise.sources.tables import DAILY_METRICS, LOAD_READINGS, WEATHER_PAYLOADS, Tables, table_path
 
-HOURLY_STATE = T.StructType(
+HOUR_STATE = T.StructType(
     [
         T.StructField("series_id", T.StringType()),
-        T.StructField("observed_at", T.TimestampType()),
+        T.StructField("hour", T.TimestampType()),
         T.StructField("actual_load_mw", T.DoubleType()),
         T.StructField("valid_readings", T.IntegerType()),
-        T.StructField("first_hour", T.TimestampType()),
-        T.StructField("last_hour", T.TimestampType()),
-        T.StructField("excluded", T.BooleanType()),
+        T.StructField("has_conflict", T.BooleanType()),
     ]
 )
 WEATHER_ROWS = T.StructType(
@@ -98,47 +96,56 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 class LoadIngest:
-    """Keeps a landed-readings log and per-series hourly load current."""
+    """Keeps a landed-readings log and per-hour states current; hourly load is read from the states.
+
+    The landed log is partitioned by the UTC date of each reading, so the
+    join with a micro-batch's touched hours reads only those dates (dynamic
+    partition pruning). Only touched (series, hour) states are recomputed,
+    from every revision of those hours ever landed, so a revision of any age
+    replaces what was stored.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.landed = f"{root}/landed_load_readings"
-        self.hourly = f"{root}/hourly_load_state"
+        self.states = f"{root}/hour_states"
         self.checkpoint = f"{root}/_checkpoint"
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
         name = f"epoch-{epoch:08d}"
-        write_log(batch.select(*LOAD_READINGS.fieldNames()), self.landed, name)
-        touched = batch.select("series_id").distinct()
-        # Only series with new rows are recomputed; a conflict anywhere in a
-        # series excludes it, so the series is the unit of recomputation.
-        landed = read_log(self.spark, self.landed, LOAD_READINGS).join(touched, "series_id", "left_semi")
-        fresh = hourly_load(landed)
-        ext = fresh.groupBy("series_id").agg(F.min("observed_at").alias("first_hour"), F.max("observed_at").alias("last_hour"))
-        state = fresh.join(ext, "series_id").withColumn("excluded", F.lit(False))
-        # Series that now hold a conflict are stored with a tombstone row.
-        kept = fresh.select("series_id").distinct()
-        tomb = touched.join(kept, "series_id", "left_anti").select(
-            "series_id",
-            F.lit(None).cast("timestamp").alias("observed_at"),
-            F.lit(None).cast("double").alias("actual_load_mw"),
-            F.lit(None).cast("int").alias("valid_readings"),
-            F.lit(None).cast("timestamp").alias("first_hour"),
-            F.lit(None).cast("timestamp").alias("last_hour"),
-            F.lit(True).alias("excluded"),
+        rows = batch.select(*LOAD_READINGS.fieldNames()).withColumn("observed_date", F.to_date("observed_at"))
+        (
+            rows.withColumn(store.BATCH, F.lit(name))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("observed_date", store.BATCH)
+            .parquet(self.landed)
+        )
+        touched = (
+            rows.where(F.col("observed_at").isNotNull())
+            .select("series_id", F.date_trunc("hour", "observed_at").alias("hour"), "observed_date")
+            .distinct()
+        )
+        schema = T.StructType(list(LOAD_READINGS.fields) + [T.StructField("observed_date", T.DateType()),
+                                                            T.StructField(store.BATCH, T.StringType())])
+        history = self.spark.read.schema(schema).parquet(self.landed).withColumn(
+            "hour", F.date_trunc("hour", "observed_at")
         )
-        write_log(state.select(*HOURLY_STATE.fieldNames()).unionByName(tomb), self.hourly, name)
+        relevant = history.join(touched, ["series_id", "observed_date", "hour"], "left_semi")
+        write_log(hour_states(relevant.select(*LOAD_READINGS.fieldNames())), self.states, name)
 
     def run(self, stream: DataFrame) -> None:
         run_available(stream, self.handle, self.checkpoint)
 
     def current(self) -> DataFrame:
-        """Hourly load as of the newest batch that touched each series."""
-        log = self.spark.read.schema(_log_schema(HOURLY_STATE)).parquet(self.hourly) if store.path_exists(
-            self.spark, self.hourly) else self.spark.createDataFrame([], _log_schema(HOURLY_STATE))
-        newest = log.groupBy("series_id").agg(F.max(store.BATCH).alias("b"))
-        rows = log.join(newest, "series_id").where(F.col(store.BATCH) == F.col("b"))
-        return rows.where(~F.col("excluded")).select("series_id", "observed_at", "actual_load_mw", "valid_readings")
+        """Hourly load from the newest state of every (series, hour)."""
+        if not store.path_exists(self.spark, self.states):
+            return self.spark.createDataFrame([], "series_id string, observed_at timestamp, actual_load_mw double, "
+                                                  "valid_readings int")
+        log = self.spark.read.schema(_log_schema(HOUR_STATE)).parquet(self.states)
+        cols = [c for c in HOUR_STATE.fieldNames() if c not in ("series_id", "hour")]
+        newest = log.groupBy("series_id", "hour").agg(F.max_by(F.struct(*cols), F.col(store.BATCH)).alias("s"))
+        return densify_hours(newest.select("series_id", "hour", *[F.col(f"s.{c}").alias(c) for c in cols]))
 
 
 def streaming_load_ingest(spark: SparkSession, input_dir: str, root: str) -> DataFrame:
