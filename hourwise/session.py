@@ -22,6 +22,8 @@ TUNING_CONF = {
 }
 
 STORE_CONF = "hourwise.store.dir"
+# Bumped whenever the layout of stored tables changes.
+STORE_LAYOUT = "v1"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -58,6 +60,9 @@ def store_dir(spark: SparkSession, input_dir: str, job: str) -> str:
     """
     root = spark.conf.get(STORE_CONF, None)
     if not root:
-        root = checkpoint_dir(spark).rstrip("/") + "/hourwise-store"
+        # The configured folder is stable across sessions, unlike the
+        # per-application subfolder Spark creates under it for checkpoints.
+        base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+        root = base.rstrip("/") + f"/hourwise-store-{STORE_LAYOUT}"
     key = hashlib.sha1(os.path.abspath(input_dir).encode()).hexdigest()[:12]
     return f"{root.rstrip('/')}/{key}/{job}"
