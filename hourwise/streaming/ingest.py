@@ -139,10 +139,16 @@ class LoadIngest:
 
     def current(self) -> DataFrame:
         """Hourly load from the newest state of every (series, hour)."""
+        return self.current_for(None)
+
+    def current_for(self, series: DataFrame | None) -> DataFrame:
+        """Hourly load of the given series (all when None) from their newest hour states."""
         if not store.path_exists(self.spark, self.states):
             return self.spark.createDataFrame([], "series_id string, observed_at timestamp, actual_load_mw double, "
                                                   "valid_readings int")
         log = self.spark.read.schema(_log_schema(HOUR_STATE)).parquet(self.states)
+        if series is not None:
+            log = log.join(series, "series_id", "left_semi")
         cols = [c for c in HOUR_STATE.fieldNames() if c not in ("series_id", "hour")]
         newest = log.groupBy("series_id", "hour").agg(F.max_by(F.struct(*cols), F.col(store.BATCH)).alias("s"))
         return densify_hours(newest.select("series_id", "hour", *[F.col(f"s.{c}").alias(c) for c in cols]))
@@ -199,19 +205,20 @@ class StreamingReconcile:
     def __init__(self, spark: SparkSession, input_dir: str, root: str):
         self.spark = spark
         self.tables = Tables(spark, input_dir)
-        self.landed = f"{root}/landed_load_readings"
+        self.ingest = LoadIngest(spark, root)
         self.metrics = f"{root}/forecast_daily_metrics"
         self.values = f"{root}/forecast_actuals"
         self.checkpoint = f"{root}/_checkpoint"
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
         name = f"epoch-{epoch:08d}"
-        write_log(batch.select(*LOAD_READINGS.fieldNames()), self.landed, name)
-        # A series is the unit of recomputation: one new reading can turn a
+        self.ingest.handle(batch, epoch)
+        # A series is the unit of reconciliation: one new reading can turn a
         # series conflicting and so retract every one of its reconciled days.
+        # Its hourly load is rebuilt from the stored per-hour states, not
+        # from raw readings.
         touched_series = batch.select("series_id").distinct()
-        landed = read_log(self.spark, self.landed, LOAD_READINGS).join(touched_series, "series_id", "left_semi")
-        hourly = hourly_load(landed)
+        hourly = self.ingest.current_for(touched_series)
         newest = run_ops.newest_runs(self.tables.forecast_runs).join(touched_series, "series_id", "left_semi")
         gate = actual_day_gate_frame(hourly, newest.select("series_id", "forecast_date"))
         judged = newest.join(gate.select("series_id", "forecast_date", "status"), ["series_id", "forecast_date"])
