@@ -32,7 +32,7 @@ from hourwise.operators.features import history_slice, requests_of, warmup_days
 from hourwise.operators.hourly import hourly_load as hourly_op
 from hourwise.operators.readings import as_of, conflicts_report, in_window, latest_revisions, raw_store
 from hourwise.session import prepare
-from hourwise.sources.tables import Tables
+from hourwise.sources.tables import Tables, read_landed
 
 LAG_1D, LAG_7D, MEAN_24 = LOAD_FEATURES
 
@@ -54,9 +54,16 @@ def hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- raw store
 
 
-def ingest_load_readings(spark: SparkSession, sf_dir: str, start=None, end=None) -> DataFrame:
-    """Raw store of landed readings: newest revision per instant, bad rows quarantined."""
-    return raw_store(_tables(spark, sf_dir).load_readings, start, end)
+def ingest_load_readings(spark: SparkSession, sf_dir: str, start=None, end=None, path: str | None = None,
+                         fmt: str = "parquet") -> DataFrame:
+    """Raw store of landed readings: newest revision per instant, bad rows quarantined.
+
+    By default the readings are the folder's `load_readings` table; `path` and
+    `fmt` read landed exports instead (Parquet, CSV or JSON lines).
+    """
+    landed = _tables(spark, sf_dir).load_readings if path is None else read_landed(prepare(spark), path,
+                                                                                  "load_readings", fmt)
+    return raw_store(landed, start, end)
 
 
 def raw_load_as_of(spark: SparkSession, sf_dir: str, as_of_time="2026-10-01T00:00:00Z") -> DataFrame:

@@ -152,3 +152,31 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.input_dir, name)
+
+
+LANDED_FORMATS = ("parquet", "csv", "json")
+
+
+CSV_NULL = "\\N"
+
+
+def read_landed(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
+                options: dict[str, str] | None = None) -> DataFrame:
+    """Read landed exports of table `name` in Parquet, CSV (with header) or JSON lines.
+
+    The schema is always the table's explicit schema; timestamps in text
+    formats are ISO-8601 with an offset, so instants keep their meaning. CSV
+    exports mark NULL as `\\N` by default, so an empty reading text stays
+    distinct from a missing one.
+    """
+    if fmt not in LANDED_FORMATS:
+        raise ValueError(f"landed format must be one of {LANDED_FORMATS}, got {fmt!r}")
+    reader = spark.read.schema(SCHEMAS[name])
+    if fmt == "csv":
+        reader = (
+            reader.option("header", "true").option("nullValue", CSV_NULL).option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+        )
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.format(fmt).load(path)
