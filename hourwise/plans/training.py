@@ -351,7 +351,18 @@ def daily_forecast(spark: SparkSession, sf_dir: str, forecast_date=dt.date(2026,
     if bundle is None:
         return spark.createDataFrame([], schema)
     requests = t.series_catalog.select("series_id", F.lit(forecast_date).cast("date").alias("forecast_date"))
-    rows = scoring_inputs(t, requests)
+    # Series whose seven history days are incomplete get no forecast.
+    gate = history_gate_for(t, requests).where(F.col("status") == "complete").select("series_id", "forecast_date")
+    rows = scoring_inputs(t, gate).checkpoint()
+    # Live features are stored without the label, under their own version.
+    from hourwise.plans.tables import FEATURE_TABLE, upsert_values, warehouse, _values_store
+
+    live = rows.select(
+        *[F.col(c) if c in rows.columns else F.lit(None).cast(f.dataType).alias(c)
+          for c, f in zip(FEATURE_TABLE.fieldNames(), FEATURE_TABLE.fields) if c not in (LABEL, "feature_version")],
+        F.lit(f"live_{forecast_date}").alias("feature_version"),
+    )
+    store.write_version(live, warehouse(spark, sf_dir, "model_features"), "feature_version")
     scored = bundle.score(rows.select("series_id", "valid_at", *INPUT_ORDER), ["series_id", "valid_at"])
     if adj is None:
         adj = spark.createDataFrame([], "series_id string, adjustment double")
@@ -362,6 +373,30 @@ def daily_forecast(spark: SparkSession, sf_dir: str, forecast_date=dt.date(2026,
         (F.col("q90") + F.coalesce("adjustment", F.lit(0.0))).alias("q90_forecast_mw"),
     )
     runs = get_or_create_runs(spark, sf_dir, forecast_date, version, issued_at)
-    return widened.join(runs.select("series_id", "run_id"), "series_id").select(
+    out = widened.join(runs.select("series_id", "run_id"), "series_id").select(
         "series_id", "run_id", "valid_at", "point_forecast_mw", "q10_forecast_mw", "q50_forecast_mw", "q90_forecast_mw"
+    ).checkpoint()
+    upsert_values(spark, _values_store(spark, sf_dir, "daily_forecast"),
+                  out.drop("series_id"), f"forecast-{forecast_date}-{version}")
+    return out
+
+
+def history_gate_for(t: Tables, requests: DataFrame) -> DataFrame:
+    """History completeness of arbitrary requests (series_id, forecast_date)."""
+    from hourwise.config import LOOKBACK_DAYS
+    from hourwise.functions.timefn import date_sequence, local_date, real_hours_in_day
+
+    hourly = hourly_op(t.load_readings)
+    days = requests.select(
+        "series_id", "forecast_date",
+        F.explode(date_sequence(F.date_sub("forecast_date", LOOKBACK_DAYS), F.col("forecast_date"))).alias("local_date"),
+    )
+    present = hourly.groupBy("series_id", local_date("observed_at").alias("local_date")).agg(
+        F.count("actual_load_mw").alias("present")
+    )
+    checked = days.join(present, ["series_id", "local_date"], "left").withColumn(
+        "missing", real_hours_in_day(F.col("local_date")) - F.coalesce("present", F.lit(0))
+    )
+    return checked.groupBy("series_id", "forecast_date").agg(
+        F.when(F.max("missing") > 0, F.lit("incomplete")).otherwise(F.lit("complete")).alias("status")
     )
