@@ -340,15 +340,15 @@ def dashboard_data(spark: SparkSession, sf_dir: str, today=TODAY, range_name="30
     headline = run_ops.recent_runs(t.forecast_runs, 1).select(
         "series_id", F.col("run_id").alias("headline_run_id"), "model_version", "forecast_date", "issued_at"
     )
-    rows = current_forecast_rows(t)
-    summary = summarize_range(rows, today, range_name)
-    chart = rows.groupBy("series_id").agg(F.count("*").alias("chart_rows"))
+    # The summary's total_rows already counts every chart row of a series,
+    # so the chart rows are not computed a second time.
+    summary = summarize_range(current_forecast_rows(t), today, range_name)
     metric = current_metric_rows(t).groupBy("series_id").agg(F.count("*").alias("metric_rows"))
-    out = headline.join(summary, "series_id", "left").join(chart, "series_id", "left").join(metric, "series_id", "left")
+    out = headline.join(summary, "series_id", "left").join(metric, "series_id", "left")
     zero = F.lit(0).cast("long")
     return out.select(
         "series_id", "headline_run_id", "model_version", "forecast_date", "issued_at", *SUMMARY_COLUMNS,
-        F.coalesce("chart_rows", zero).alias("chart_rows"),
+        F.coalesce("total_rows", zero).alias("chart_rows"),
         F.coalesce("metric_rows", zero).alias("metric_rows"),
     )
 
