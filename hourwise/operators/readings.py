@@ -27,7 +27,8 @@ STORE_COLUMNS = ["series_id", "observed_at", "actual_load_mw", "area_code", "sou
 def latest_revisions(landed: DataFrame, by_hour: bool = False) -> DataFrame:
     """One row per placed instant: the newest text, its provenance and a conflict flag.
 
-    Columns: series_id, observed_at, text, area_code, source, source_fetched_at, conflict.
+    Columns: series_id, observed_at, text, area_code, source, source_fetched_at (newest),
+    first_fetch (oldest), conflict.
     Rows with a NULL observed_at cannot be placed and are left out. With
     `by_hour`, readings are shuffled once by (series_id, hour) and the result
     keeps an `hour` column, so a following per-hour aggregation needs no
@@ -55,6 +56,7 @@ def latest_revisions(landed: DataFrame, by_hour: bool = False) -> DataFrame:
                 )
             ).alias("hi"),
             F.min(F.struct((-fetched).alias("f"), present.alias("p"), text.alias("t"))).alias("lo"),
+            F.min("source_fetched_at").alias("first_fetch"),
         )
     )
     conflict = (F.col("hi.p") != F.col("lo.p")) | F.coalesce(F.col("hi.t") != F.col("lo.t"), F.lit(False))
@@ -64,6 +66,7 @@ def latest_revisions(landed: DataFrame, by_hour: bool = False) -> DataFrame:
         F.col("hi.a").alias("area_code"),
         F.col("hi.s").alias("source"),
         F.timestamp_micros(F.col("hi.f")).alias("source_fetched_at"),
+        "first_fetch",
         conflict.alias("conflict"),
     )
 

@@ -367,11 +367,12 @@ def series_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count_if(F.col("observed_at").isNull()).alias("null_instant"),
         F.count_if(is_junk(F.col("actual_load_mw"))).alias("junk_value"),
     )
-    inst = _instant_fetches(landed).groupBy("series_id").agg(
-        F.count_if(F.col("fetches") > 1).alias("revised_instants"),
+    # Instant counts come from the same (series, hour) shuffle as the hourly load.
+    inst = latest_revisions(landed, by_hour=True).groupBy("series_id").agg(
+        F.count_if(F.col("first_fetch") != F.col("source_fetched_at")).alias("revised_instants"),
         F.count("*").alias("stored_instants"),
+        F.count_if("conflict").alias("conflicts"),
     )
-    conflicts = latest_revisions(landed).groupBy("series_id").agg(F.count_if("conflict").alias("conflicts"))
     h = hourly_op(landed).checkpoint()
     hourly_stats = h.groupBy("series_id").agg(
         F.count("*").alias("hours"), F.count_if(F.col("actual_load_mw").isNull()).alias("missing_hours")
@@ -386,8 +387,7 @@ def series_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         .agg(F.count_if(F.col("missing_hours") > 0).alias("incomplete_days"))
     )
     out = (
-        landing.join(conflicts, "series_id", "left")
-        .join(inst, "series_id", "left")
+        landing.join(inst, "series_id", "left")
         .join(hourly_stats, "series_id", "left")
         .join(incomplete, "series_id", "left")
     )
