@@ -61,6 +61,7 @@ JOBS = {
     "temporal_splits": features.temporal_splits,
     "split_order_check": features.split_order_check,
     "model_input_gate": features.model_input_gate,
+    "weather_coverage": features.weather_coverage,
     "materialize_hourly_load": tables.materialize_hourly_load,
     "materialize_hourly_weather": tables.materialize_hourly_weather,
     "materialize_model_features": tables.materialize_model_features,

@@ -281,3 +281,22 @@ def model_input_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     return input_gate(labeled_features(spark, sf_dir))
 
 
+
+
+def weather_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per series and local month: hours with load, with both lead-2 weather values, and their share.
+
+    A series can enter training only where every hour of a split has weather,
+    so this shows which series and months the input gate will accept.
+    """
+    rows = weather_join(spark, sf_dir)
+    month = F.trunc(local_date("observed_at"), "month")
+    both = F.col("apparent_temperature").isNotNull() & F.col("dew_point_2m").isNotNull()
+    load = F.col("actual_load_mw").isNotNull()
+    agg = rows.groupBy("series_id", month.alias("local_month")).agg(
+        F.count("*").alias("hours"),
+        F.count_if(load).alias("load_hours"),
+        F.count_if(both).alias("weather_hours"),
+        F.count_if(load & both).alias("complete_hours"),
+    )
+    return agg.withColumn("complete_share", F.col("complete_hours") / F.col("hours"))
