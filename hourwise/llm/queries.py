@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.llm import mixing, packing, repeats, token_files
+from hourwise.llm import mixing, packing, repeats, token_files, toxicity
 from hourwise.llm.storage import new_folder, table
 
 WORD_END = 1
@@ -46,3 +46,11 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents").select("doc_id", "text")
     kept = repeats.remove_repeats(documents)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, by a model that has seen none of the held-out third's labels."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.train(documents, table(spark, folder, "labels"))
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")

@@ -10,7 +10,7 @@ words. Two different runs share a hash with a chance of about 2**-64.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
@@ -25,6 +25,8 @@ _SHIFT = np.uint64(32)
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
+# ASCII characters other than letters and digits.
+_NOT_IN_NAMES = np.array([code < 128 and not chr(code).isalnum() for code in range(256)])
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240229)).integers(0, 2**64, 256, np.uint64) | np.uint64(1)
 
 
@@ -53,21 +55,43 @@ def _blocks(data: bytes) -> Iterator[bytes]:
     yield data[start:]
 
 
-def _hash_block(data: bytes) -> np.ndarray:
+def _spans(data: bytes, separator: np.ndarray) -> tuple[np.ndarray, np.ndarray, Callable[[np.ndarray, np.ndarray], np.ndarray]]:
+    """Where words start and end, and a function that hashes the bytes from starts to ends."""
     codes = np.frombuffer(data, np.uint8)
     size = len(codes)
     up, down = (_UP, _DOWN) if size <= BLOCK_BYTES else (_powers(_BASE, size), _powers(pow(_BASE, -1, 2**64), size))
     outside = np.ones(size + 2, np.int8)
-    outside[1:-1] = _SEPARATOR[codes]
+    outside[1:-1] = separator[codes]
     edges = np.flatnonzero(outside[1:] != outside[:-1])
-    starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(size + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[codes] * up[:size], out=sums[1:])
-    value = (sums[ends] - sums[starts]) * down[starts]
-    value ^= value >> _SHIFT
-    value *= _MIX
-    value ^= value >> _SHIFT
-    return value
+
+    def hashed(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        value = (sums[ends] - sums[starts]) * down[starts]
+        value ^= value >> _SHIFT
+        value *= _MIX
+        value ^= value >> _SHIFT
+        return value
+
+    return edges[::2], edges[1::2], hashed
+
+
+def _hash_block(data: bytes) -> np.ndarray:
+    starts, ends, hashed = _spans(data, _SEPARATOR)
+    return hashed(starts, ends)
+
+
+def beginnings(text: str | None, lengths: Sequence[int]) -> Iterator[np.ndarray]:
+    """Hashes of whole words and of their first bytes, for each of `lengths` that a word exceeds.
+
+    Here a word is a run of letters and digits, in lower case.
+    """
+    for piece in _blocks((text or "").lower().encode("utf-8", "surrogatepass")):
+        starts, ends, hashed = _spans(piece, _NOT_IN_NAMES)
+        yield hashed(starts, ends)
+        for length in lengths:
+            longer = starts[ends - starts > length]
+            yield hashed(longer, longer + length)
 
 
 def word_hashes(text: str | None, lower: bool = False) -> np.ndarray:
