@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.llm import mixing, packing, repeats, token_files, toxicity
+from hourwise.llm import mixing, packing, pages, repeats, token_files, toxicity
 from hourwise.llm.storage import new_folder, table
 
 WORD_END = 1
@@ -54,3 +54,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(documents, table(spark, folder, "labels"))
     scored = toxicity.score_toxicity(documents, model)
     return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return pages.extract_text(table(spark, folder, "pages"))
