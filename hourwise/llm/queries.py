@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.llm import mixing, neighbours, packing, pages, repeats, token_files, toxicity
+from hourwise.llm import mixing, neighbours, packing, pages, repeats, similar, token_files, toxicity
 from hourwise.llm.storage import new_folder, table
 
 WORD_END = 1
@@ -65,3 +65,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth embedding by id, among all others."""
     vectors = table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters or more of their five-word shingles."""
+    return similar.group_similar(table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
