@@ -23,20 +23,20 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourwise.llm.storage import stored
 from hourwise.llm.words import run_hashes, word_hashes
 
 WINDOW = 35
-SEED = 8
+SEED = 5
 ROWS_AT_ONCE = 50_000
 
 
 def _text_key(text: Column) -> Column:
     """Stands for a text: equal texts have one key, and so the same passages."""
-    return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+    return F.xxhash64(text)
 
 
 def _stretches(words: np.ndarray, window: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -93,24 +93,21 @@ def repeated_passages(texts: DataFrame, window: int = WINDOW, seed: int = SEED)
                     )
 
     keyed = texts.where(F.col("text").isNotNull()).select(_text_key(F.col("text")).alias("key"), "text")
-    key = "key struct<a:long,b:long>"
-    seeds = stored(keyed.mapInArrow(find, f"{key}, seed long, stretch long, first int, last int"), "seeds")
+    # Finding seeds twice costs less than keeping all of them, most of which occur once.
+    seeds = keyed.mapInArrow(find, "key long, seed long, stretch long, first int, last int")
+    repeated = seeds.groupBy("seed").count().where("count > 1").select("seed")
+    seeds = stored(seeds.join(repeated, "seed"), "repeated-seeds")
 
     place = F.struct("key", "first", "last")
-    kinds = seeds.groupBy("seed", "stretch").agg(F.count("*").alias("times"), F.min(place).alias("place"))
-    kinds = stored(kinds, "stretches")
+    kinds = stored(seeds.groupBy("seed", "stretch").agg(F.count("*").alias("times"), F.min(place).alias("place")), "stretches")
     whole = seeds.join(kinds.where("times > 1").select("seed", "stretch"), ["seed", "stretch"]).select("key", "first", "last")
 
     differing = kinds.groupBy("seed").count().where("count > 1").select("seed")
-    partly = (
-        kinds.join(differing, "seed").select("place.*").groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("stretches"))
-    )
+    partly = kinds.join(differing, "seed").select("place.*").groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("stretches"))
     # Copies of a text repeat its windows, which are then repeated indeed.
-    windows = stored(
-        keyed.join(partly, "key").select("key", "text", "stretches").mapInArrow(compare, f"{key}, content long, first int"), "windows"
-    )
-    again = windows.groupBy("content").count().where("count > 1").select("content")
-    single = windows.join(again, "content").select("key", "first", F.col("first").alias("last"))
+    windows = keyed.join(partly, "key").select("key", "text", "stretches").mapInArrow(compare, "key long, content long, first int")
+    times = F.count("*").over(Window.partitionBy("content"))
+    single = windows.withColumn("times", times).where("times > 1").select("key", "first", F.col("first").alias("last"))
 
     spans = F.array_sort(F.collect_set(F.struct("first", "last")))
     return whole.unionByName(single).groupBy("key").agg(spans.alias("stretches"))
