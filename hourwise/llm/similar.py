@@ -30,7 +30,7 @@ from hourwise.llm.words import run_hashes, word_hashes
 SHINGLE_WORDS = 5
 SIMILARITY = (3, 4)
 # Shingles that are ordered last for being common; each takes 8 bytes in every task.
-MOST_COMMON = 1_000_000
+MOST_COMMON = 4_000_000
 # Sets of one neighbourhood that are compared together, and bytes of sets in one task's share.
 TOGETHER = 512
 SHARE_BYTES = 16 << 20
@@ -113,7 +113,8 @@ def _keys(elements: np.ndarray, common: np.ndarray, boundary: int, similarity: t
     """What a set is joined on, and how many of its shingles come before each."""
     size = len(elements)
     first = size - least_overlap(size, similarity) + 1
-    last = np.isin(elements, common, assume_unique=True) if len(common) else np.zeros(size, bool)
+    # Both are sorted, so a set is looked up in the common ones, not the other way round.
+    last = common[np.searchsorted(common, elements) % len(common)] == elements if len(common) else np.zeros(size, bool)
     ordered = np.concatenate([elements[~last], elements[last]])
     keys, places = [], []
     if size > boundary or least_overlap(boundary + 1, similarity) <= size:
@@ -129,6 +130,7 @@ def _keys(elements: np.ndarray, common: np.ndarray, boundary: int, similarity: t
 
 
 def _postings(texts: DataFrame, common: np.ndarray, boundary: int, words: int, similarity: tuple[int, int]) -> DataFrame:
+    """`key` and `node` of all lists; `shape` has the key's place in the set and, in its lower half, the set's size."""
     sent = texts.sparkSession.sparkContext.broadcast(common)  # at most `MOST_COMMON` numbers
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,13 +142,13 @@ def _postings(texts: DataFrame, common: np.ndarray, boundary: int, words: int, s
                 if node is not None and node not in seen:
                     seen.add(node)
                     keys, places = _keys(elements, sent.value, boundary, similarity)
-                    rows.append((keys, np.full(len(keys), node), np.full(len(keys), len(elements), np.int32), places))
+                    rows.append((keys, np.full(len(keys), node), (places.astype(np.int64) << 32) + len(elements)))
                     held += len(keys)
                 if rows and (held >= 200_000 or i == batch.num_rows - 1):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], ["key", "node", "size", "place"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], ["key", "node", "shape"])
                     rows, held = [], 0
 
-    return texts.select("text").mapInArrow(read, "key long, node long, size int, place int")
+    return texts.select("text").mapInArrow(read, "key long, node long, shape long")
 
 
 def _can_link(a: Column, b: Column, similarity: tuple[int, int]) -> Column:
@@ -225,13 +227,18 @@ def group_similar(documents: DataFrame, words: int = SHINGLE_WORDS, similarity:
     boundary = small_boundary(sizes, 1.0, similarity)
 
     lists = Window.partitionBy("key")
-    central = F.min(F.struct((F.col("place") / F.col("size")).alias("place"), "node")).over(lists)
     postings = _postings(texts, common, boundary, words, similarity)
-    met = postings.withColumn("central", central["node"]).withColumn("last", F.max("node").over(lists)).withColumn("first", F.min("node").over(lists))
-    met = stored(met.where("first != last").select("key", "node", "size", "place", "central").distinct(), "shared-lists")
-
-    votes = met.where("node != central").groupBy("node", "central").count()
-    homes = votes.groupBy("node").agg(F.max_by("central", F.struct("count", "central")).alias("home"))
+    met = postings.withColumn("last", F.max("node").over(lists)).withColumn("first", F.min("node").over(lists)).where("first != last")
+    size, place = F.col("shape").bitwiseAND(0xFFFFFFFF).cast("int"), F.shiftright("shape", 32).cast("int")
+    met = met.select("key", "node", size.alias("size"), place.alias("place")).distinct()
+    # The member whose shared shingles start first has least of its own.
+    central = F.min(F.struct((F.col("place") / F.col("size")).alias("from"), "node", "size", "place")).over(lists)
+    met = stored(met.withColumn("central", central), "shared-lists")
+
+    own = F.struct("node", "size", "place")
+    votes = met.where((F.col("node") != F.col("central.node")) & _can_link(own, F.col("central"), similarity))
+    votes = votes.groupBy("node", F.col("central.node").alias("home")).count()
+    homes = votes.groupBy("node").agg(F.max_by("home", F.struct("count", "home")).alias("home"))
     homes = stored(met.select("node").distinct().join(homes, "node", "left").select("node", F.coalesce("home", "node").alias("home")), "homes")
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
