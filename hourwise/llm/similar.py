@@ -233,10 +233,14 @@ def group_similar(documents: DataFrame, words: int = SHINGLE_WORDS, similarity:
     met = met.select("key", "node", size.alias("size"), place.alias("place")).distinct()
     # The member whose shared shingles start first has least of its own.
     central = F.min(F.struct((F.col("place") / F.col("size")).alias("from"), "node", "size", "place")).over(lists)
-    met = stored(met.withColumn("central", central), "shared-lists")
-
     own = F.struct("node", "size", "place")
-    votes = met.where((F.col("node") != F.col("central.node")) & _can_link(own, F.col("central"), similarity))
+    # Most lists have two members, and most of those two can't link: such lists are done with.
+    near = (F.col("node") != F.col("central.node")) & _can_link(own, F.col("central"), similarity)
+    met = met.withColumn("central", central).withColumn("members", F.count("*").over(lists)).withColumn("near", near)
+    useful = (F.col("members") > 2) | F.max("near").over(lists)
+    met = stored(met.withColumn("useful", useful).where("useful").select("key", "node", "size", "place", "central", "near"), "shared-lists")
+
+    votes = met.where("near")
     votes = votes.groupBy("node", F.col("central.node").alias("home")).count()
     homes = votes.groupBy("node").agg(F.max_by("home", F.struct("count", "home")).alias("home"))
     homes = stored(met.select("node").distinct().join(homes, "node", "left").select("node", F.coalesce("home", "node").alias("home")), "homes")
