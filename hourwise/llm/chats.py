@@ -13,7 +13,8 @@ The written form is
     ...
 
 Where a text itself contains `### ` or `</turn>`, a backslash is put before it and
-those that already stood there are doubled, so every text can be read back.
+those that already stood there are doubled, as are those at the end of a text. So
+`</turn>` ends a turn if an even number of backslashes stands before it, and every text can be read back.
 """
 
 from __future__ import annotations
@@ -27,11 +28,11 @@ from pyspark.sql import functions as F
 LEARNED_ROLE = "assistant"
 START, END = "### ", "</turn>"
 
-_CONTROL = re.compile(rf"(\\*)({re.escape(START)}|{re.escape(END)})")
+_CONTROL = re.compile(rf"(\\*)({re.escape(START)}|{re.escape(END)}|\Z)")
 
 
 def escape(text: str) -> str:
-    return _CONTROL.sub(lambda found: f"{found[1] * 2}\\{found[2]}", text)
+    return _CONTROL.sub(lambda found: found[1] * 2 + ("\\" + found[2] if found[2] else ""), text)
 
 
 def unescape(text: str) -> str:
@@ -64,7 +65,7 @@ def read_conversation(text: str) -> list[tuple[str, str]]:
             before = end
             while before > line + 1 and text[before - 1] == "\\":
                 before -= 1
-            if before == end:
+            if (end - before) % 2 == 0:
                 break
             end += len(END)
         turns.append((role, unescape(text[line + 1 : end])))
