@@ -161,13 +161,13 @@ def assign_splits(frame: DataFrame, definition: SplitDefinition = DEFAULT_SPLITS
         raise ValueError("split windows overlap or run backwards")
     dates = broadcast_if_small(split_windows(frame.sparkSession, definition))
     return frame.withColumn("local_date", local_date("valid_at")).join(dates, on="local_date", how="inner").drop(
-        "local_date"
+        "local_date", "split_order"
     )
 
 
-def temporal_splits(spark: SparkSession, sf_dir: str) -> DataFrame:
+def temporal_splits(spark: SparkSession, sf_dir: str, definition: SplitDefinition = DEFAULT_SPLITS) -> DataFrame:
     """Labeled-feature rows tagged with the temporal split whose window holds them."""
-    return assign_splits(labeled_features(spark, sf_dir)).select("series_id", "valid_at", "split")
+    return assign_splits(labeled_features(spark, sf_dir), definition).select("series_id", "valid_at", "split")
 
 
 def split_violations(split_rows: DataFrame, series: DataFrame, definition: SplitDefinition) -> DataFrame:
@@ -215,12 +215,18 @@ def split_violations(split_rows: DataFrame, series: DataFrame, definition: Split
     return out.distinct()
 
 
-def split_order_check(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Split rows and definitions that overlap, run backwards or break hourly integrity."""
+def split_order_check(spark: SparkSession, sf_dir: str, definition: SplitDefinition = DEFAULT_SPLITS) -> DataFrame:
+    """Split rows and definitions that overlap, run backwards or break hourly integrity.
+
+    Rows can't be assigned by a faulty definition, so then only its faults are reported.
+    """
+    if faults := check_definition(definition):
+        reported = spark.createDataFrame(faults, "split string, rule string")
+        return reported.select(F.lit(None).cast("string").alias("series_id"), "split", "rule").distinct()
     frame = labeled_features(spark, sf_dir)
-    rows = assign_splits(frame.select("series_id", "valid_at"))
+    rows = assign_splits(frame.select("series_id", "valid_at"), definition)
     series = frame.select("series_id").distinct()
-    return split_violations(rows, series, DEFAULT_SPLITS).select("series_id", "split", "rule")
+    return split_violations(rows, series, definition).select("series_id", "split", "rule")
 
 
 MODEL_SCHEMA = {
@@ -241,12 +247,13 @@ def expected_schema(frame: DataFrame) -> bool:
 
 def input_gate(frame: DataFrame, definition: SplitDefinition = DEFAULT_SPLITS) -> DataFrame:
     """Per series and split: rows, passed, and the sorted names of the failed rules."""
-    split_rows = assign_splits(frame)
+    split_rows = assign_splits(frame, definition)
     names = definition.names()
     schema_ok = expected_schema(frame)
     w = Window.partitionBy("series_id", "split").orderBy("valid_at")
     bad_value = F.lit(False)
-    for c in CHECKED_COLUMNS:
+    # A missing column fails the schema rule; the values of the others are still checked.
+    for c in (c for c in CHECKED_COLUMNS if c in frame.columns):
         col = F.col(c)
         bad_value = bad_value | (~is_finite(col) if dict(frame.dtypes)[c] == "double" else col.isNull())
     stats = split_rows.withColumn("prev", F.lag("valid_at").over(w)).groupBy("series_id", "split").agg(
