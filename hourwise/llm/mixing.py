@@ -19,7 +19,7 @@ SHARE = 1.5
 MOST_REPEATS = 2.0
 SEED = 20240229
 # Documents whose draws are spread together; larger sources have several such groups.
-DRAWN_TOGETHER = 50_000
+DRAWN_TOGETHER = 5_000
 
 
 def word_count(text: Column) -> Column:
@@ -71,7 +71,8 @@ def mix_sources(
     added = ("size", "source_size", "target", "copies", "taken")
     # The row travels as one column, so its other columns may have any names.
     rows = documents.select(F.struct("*").alias("row"))
-    sized = rows.select("row", F.col("row.source").alias("source"), word_count(F.col("row.text")).alias("size"))
+    draw = F.xxhash64(F.lit(seed), "row.doc_id", "row.text").alias("draw")
+    sized = rows.select("row", F.col("row.source").alias("source"), word_count(F.col("row.text")).alias("size"), draw)
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
     targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "named")
     rate = F.when(F.col("source_size") > 0, F.least(F.lit(float(most)), F.col("target") / F.col("source_size"))).otherwise(0.0)
@@ -82,7 +83,6 @@ def mix_sources(
     more = F.floor(nth * F.col("fraction") + start) - F.floor((nth - 1) * F.col("fraction") + start)
     return (
         sized.join(targets, F.col("source").eqNullSafe(F.col("named")))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "row.doc_id", "row.text"))
         .withColumn("group", group)
         .withColumn("fraction", rate - F.floor(rate))
         .withColumn("copies", (F.floor(rate) + more).cast("int"))
