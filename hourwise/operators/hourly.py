@@ -46,7 +46,7 @@ def resample_hourly(store: DataFrame, start=None, end=None) -> DataFrame:
     """Dense hourly series of a cleaned store (series_id, observed_at, actual_load_mw).
 
     With both bounds, every series gets every hour of [start, end); otherwise
-    the hours run from the first to the last stored reading of each series.
+    the hours run from the first to the last reading of each series inside the bounds.
     Readings outside the bounds never count.
     """
     check_whole_hours(start, end)
@@ -63,8 +63,8 @@ def resample_hourly(store: DataFrame, start=None, end=None) -> DataFrame:
         )
     else:
         extent = hours.groupBy("series_id").agg(
-            (lit_instant(start) if start is not None else F.min("observed_at")).alias("first"),
-            (lit_instant(end) if end is not None else F.max("observed_at") + one_hour()).alias("stop"),
+            F.min("observed_at").alias("first"),
+            (F.max("observed_at") + one_hour()).alias("stop"),
         )
     spine = extent.select("series_id", F.explode(hour_sequence(F.col("first"), F.col("stop"))).alias("observed_at"))
     return spine.join(hours, on=["series_id", "observed_at"], how="left").select(

@@ -3,8 +3,11 @@
 Tables live under a store folder per input (see `hourwise.session.store_dir`).
 Versioned tables replace only their version's partition; keyed tables are
 append-only batch logs whose batch names come from the content written, so
-every job here can be rerun or resumed after a failure without changing the
-result.
+every job here can be rerun or resumed after a failure without losing rows.
+
+Forecast jobs keep runs, values and metrics in the store that `store_name`
+names. Jobs given one name work on each other's rows: a daily forecast can be
+reconciled, and a reconciled run is no longer pending. By default each job has its own.
 """
 
 from __future__ import annotations
@@ -93,7 +96,7 @@ def write_hourly_load(spark: SparkSession, sf_dir: str, processing_version: str
         "series_id", "observed_at", "actual_load_mw", "valid_readings",
         F.lit(processing_version).alias("processing_version"), F.current_timestamp().alias("processed_at"),
     )
-    store.write_version(rows, path, "processing_version")
+    store.write_version(rows, path, "processing_version", processing_version)
     return path
 
 
@@ -109,7 +112,7 @@ def write_hourly_weather(spark: SparkSession, sf_dir: str, processing_version: s
         "series_id", "observed_at", *WEATHER_FIELDS,
         F.lit(processing_version).alias("processing_version"), F.current_timestamp().alias("processed_at"),
     )
-    store.write_version(rows, path, "processing_version")
+    store.write_version(rows, path, "processing_version", processing_version)
     return path
 
 
@@ -135,7 +138,7 @@ def write_features(spark: SparkSession, sf_dir: str, feature_version: str = FEAT
 
     feats = build(hourly, t.holiday_calendar, weather).withColumn("feature_version", F.lit(feature_version))
     path = warehouse(spark, sf_dir, "model_features")
-    store.write_version(feats, path, "feature_version")
+    store.write_version(feats, path, "feature_version", feature_version)
     return path
 
 
@@ -226,20 +229,39 @@ def upsert_daily_metrics(spark: SparkSession, sf_dir: str, forecast_date=dt.date
     return store.read_latest(spark, path, DAILY_METRICS, ["run_id", "valid_date"])
 
 
+def known_runs(spark: SparkSession, sf_dir: str, store_name: str) -> DataFrame:
+    """Landed runs and those registered in the named store."""
+    path = f"{store_dir(spark, sf_dir, store_name)}/forecast_runs"
+    return store.with_added(_tables(spark, sf_dir).forecast_runs, path, FORECAST_RUNS, ["run_id"])
+
+
+def known_values(spark: SparkSession, sf_dir: str, store_name: str) -> DataFrame:
+    """Landed forecast values and those of runs scored into the named store."""
+    path = f"{store_dir(spark, sf_dir, store_name)}/forecast_values"
+    return store.with_added(_tables(spark, sf_dir).forecast_values, path, FORECAST_VALUES, ["run_id", "valid_at"])
+
+
+def known_metrics(spark: SparkSession, sf_dir: str, store_name: str) -> DataFrame:
+    """Landed daily metrics and those reconciled into the named store."""
+    path = f"{store_dir(spark, sf_dir, store_name)}/forecast_daily_metrics"
+    return store.with_added(_tables(spark, sf_dir).daily_metrics, path, DAILY_METRICS, ["run_id", "valid_date"])
+
+
 # ------------------------------------------------------------ reconcile
 
 
-def reconcile_runs(spark: SparkSession, sf_dir: str, chosen: DataFrame, job: str, batch: str) -> DataFrame:
+def reconcile_runs(spark: SparkSession, sf_dir: str, chosen: DataFrame, store_name: str) -> DataFrame:
     """Reconcile chosen runs (series_id, run_id, forecast_date): gate, score, store actuals and metrics."""
-    t = _tables(spark, sf_dir)
-    hourly = hourly_op(t.load_readings)
+    chosen = chosen.checkpoint()
+    batch = f"reconciled-{store.content_key(chosen, 'run_id')}"
+    hourly = hourly_op(_tables(spark, sf_dir).load_readings).checkpoint()
     gate = actual_day_gate_frame(hourly, chosen.select("series_id", "forecast_date").distinct()).select(
         "series_id", "forecast_date", "status"
     ).withColumnRenamed("status", "gate")
-    values = t.forecast_values.join(chosen.select("run_id"), "run_id", "left_semi")
+    values = known_values(spark, sf_dir, store_name).join(chosen.select("run_id"), "run_id", "left_semi")
     has_values = values.select("run_id").distinct().withColumn("has_values", F.lit(True))
-    runs = t.forecast_runs.join(chosen.select("run_id"), "run_id", "left_semi")
-    attached = run_ops.attach_actuals(values, runs, hourly)
+    runs = known_runs(spark, sf_dir, store_name).join(chosen.select("run_id"), "run_id", "left_semi")
+    attached = run_ops.attach_actuals(values, runs, hourly).checkpoint()
     scores = run_ops.scorecards(attached)
     status = (
         F.when(F.col("gate") == "incomplete", F.lit("incomplete_actuals"))
@@ -256,9 +278,9 @@ def reconcile_runs(spark: SparkSession, sf_dir: str, chosen: DataFrame, job: str
     update = attached.join(reconciled, "run_id", "left_semi").select(
         "run_id", "valid_at", *REQUIRED_UPDATE, "actual_load_mw", "actual_observed_at"
     )
-    upsert_values(spark, _values_store(spark, sf_dir, job), update, batch)
+    upsert_values(spark, _values_store(spark, sf_dir, store_name), update, batch)
     fresh = scores.join(reconciled, "run_id", "left_semi")
-    upsert_metrics(spark, _metrics_store(spark, sf_dir, job), fresh, batch)
+    upsert_metrics(spark, _metrics_store(spark, sf_dir, store_name), fresh, batch)
     metrics = [c for c in run_ops.METRIC_COLUMNS]
     out = decided.join(scores, decided["run_id"] == scores["run_id"], "left").select(
         decided["series_id"], decided["run_id"], decided["forecast_date"].alias("valid_date"), "status",
@@ -268,27 +290,26 @@ def reconcile_runs(spark: SparkSession, sf_dir: str, chosen: DataFrame, job: str
 
 
 def reconcile_forecasts(spark: SparkSession, sf_dir: str, forecast_date=dt.date(2026, 10, 15),
-                        model_version: str | None = None) -> DataFrame:
+                        model_version: str | None = None, store_name: str = "reconcile_forecasts") -> DataFrame:
     """Reconcile each series' newest run of a named local date."""
-    t = _tables(spark, sf_dir)
-    runs = t.forecast_runs.where(F.col("forecast_date") == lit_date(forecast_date))
+    runs = known_runs(spark, sf_dir, store_name).where(F.col("forecast_date") == lit_date(forecast_date))
     if model_version is not None:
         runs = runs.where(F.col("model_version") == F.lit(model_version))
     if runs.limit(1).count() == 0:
         raise ValueError(f"no forecast run for {forecast_date}")
     chosen = run_ops.newest_runs(runs, keys=("series_id",)).select("series_id", "run_id", "forecast_date")
-    batch = f"reconcile-{_date_key(forecast_date)}-{model_version or 'any'}"
-    return reconcile_runs(spark, sf_dir, chosen, "reconcile_forecasts", batch)
+    return reconcile_runs(spark, sf_dir, chosen, store_name)
 
 
-def reconcile_oldest_pending(spark: SparkSession, sf_dir: str, today=TODAY, model_version: str | None = None) -> DataFrame:
-    """Per series, reconcile the oldest pending run before today; nothing pending is a no-op."""
-    t = _tables(spark, sf_dir)
-    chosen = oldest_pending_runs(t.forecast_runs, t.daily_metrics, today, model_version).select(
-        "series_id", "run_id", "forecast_date"
-    )
-    batch = f"pending-{_date_key(today)}-{model_version or 'any'}"
-    return reconcile_runs(spark, sf_dir, chosen, "reconcile_oldest_pending", batch)
+def reconcile_oldest_pending(spark: SparkSession, sf_dir: str, today=TODAY, model_version: str | None = None,
+                             store_name: str = "reconcile_oldest_pending") -> DataFrame:
+    """Per series, reconcile the oldest pending run before today; nothing pending is a no-op.
+
+    Runs reconciled by an earlier call on the same store are done, so the next call takes the next date.
+    """
+    runs, metrics = known_runs(spark, sf_dir, store_name), known_metrics(spark, sf_dir, store_name)
+    chosen = oldest_pending_runs(runs, metrics, today, model_version).select("series_id", "run_id", "forecast_date")
+    return reconcile_runs(spark, sf_dir, chosen, store_name)
 
 
 # ------------------------------------------------------------------ runs
@@ -309,10 +330,14 @@ def new_run_id(series: F.Column, model_version: str, forecast_date, issued_at) -
 
 def get_or_create_runs(spark: SparkSession, sf_dir: str, forecast_date=dt.date(2026, 11, 15),
                        model_version: str = "gbq-2026.09.15-r4",
-                       issued_at="2026-11-14T06:00:00Z") -> DataFrame:
-    """Reuse each series' newest run of a model and date, or register a new one."""
+                       issued_at="2026-11-14T06:00:00Z", series: DataFrame | None = None,
+                       store_name: str = "get_or_create_runs") -> DataFrame:
+    """Reuse each series' newest run of a model and date, or register a new one.
+
+    Covers the catalog's series, or those in `series` (series_id).
+    """
     t = _tables(spark, sf_dir)
-    path = f"{store_dir(spark, sf_dir, 'get_or_create_runs')}/forecast_runs"
+    path = f"{store_dir(spark, sf_dir, store_name)}/forecast_runs"
     store.seed_once(spark, path, t.forecast_runs)
     existing = store.read_latest(spark, path, FORECAST_RUNS, ["run_id"])
     matching = existing.where(
@@ -321,7 +346,8 @@ def get_or_create_runs(spark: SparkSession, sf_dir: str, forecast_date=dt.date(2
     reuse = run_ops.newest_runs(matching, keys=("series_id",)).select(
         "series_id", "run_id", F.lit(False).alias("created"), "issued_at", "horizon_start", "horizon_end"
     )
-    series = t.series_catalog.select("series_id").distinct()
+    series = (t.series_catalog if series is None else series).select("series_id").distinct()
+    reuse = reuse.join(series, "series_id", "left_semi").checkpoint()
     fresh = series.join(reuse.select("series_id"), "series_id", "left_anti").select(
         "series_id",
         new_run_id(F.col("series_id"), model_version, forecast_date, issued_at).alias("run_id"),
@@ -335,7 +361,7 @@ def get_or_create_runs(spark: SparkSession, sf_dir: str, forecast_date=dt.date(2
         "run_id", "series_id", F.lit(model_version).alias("model_version"),
         lit_date(forecast_date).alias("forecast_date"), "issued_at", "horizon_start", "horizon_end",
     )
-    store.append_batch(created, path, f"runs-{_date_key(forecast_date)}-{model_version}")
+    store.append_batch(created, path, f"runs-{store.content_key(created, 'run_id')}")
     return reuse.unionByName(fresh)
 
 
@@ -363,10 +389,12 @@ def backfill_load(spark: SparkSession, sf_dir: str, train_start=dt.date(2025, 9,
     (
         stored.select(*RAW_STORE.fieldNames(), F.date_format("chunk_start", "yyyy-MM-dd").alias(store.BATCH),
                       F.array(*[F.lit(c) for c in RAW_STORE.fieldNames()[2:]]).alias(store.SUPPLIED),
-                      F.lit(0).cast("long").alias(store.SEQ))
+                      F.coalesce(F.unix_micros("source_fetched_at"), F.lit(0)).alias(store.SEQ))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(store.BATCH).parquet(path)
     )
+    # Chunks of other windows may be stored too; the newest fetch of an instant counts, once.
     raw = store.read_latest(spark, path, RAW_STORE, ["series_id", "observed_at"])
+    raw = raw.where((F.col("observed_at") >= lo) & (F.col("observed_at") < hi))
     counted = raw.withColumn("chunk_start", chunk_of).groupBy("series_id", "chunk_start").agg(
         F.count("*").alias("stored_rows")
     )

@@ -63,10 +63,11 @@ def model_rows(rows: DataFrame, vocab: list[str], split: str | list[str]) -> Dat
     return vectorize(chosen, vocab, ["series_id", "valid_at", "split", "label"]).checkpoint()
 
 
-def select_models(spark: SparkSession, t: Tables, settings: BoostSettings = BoostSettings()):
+def select_models(spark: SparkSession, t: Tables, settings: BoostSettings = BoostSettings(),
+                  definition: SplitDefinition = DEFAULT_SPLITS):
     """Boost every model on train with early stopping on val; returns (models, report rows, val rows)."""
     vocab = vocabulary(t)
-    rows = gated_rows(t)
+    rows = gated_rows(t, definition)
     train, val = model_rows(rows, vocab, "train"), model_rows(rows, vocab, "val")
     n_train, n_val = train.count(), val.count()
     report, models = [], {}
@@ -194,30 +195,38 @@ def report_rows(bundle: Bundle, rows: DataFrame, adjustments: DataFrame | None)
 
 
 HISTORICAL = "historical"
+REFIT = "refit"
 PRODUCTION = "production"
 
 
-def train_bundle(spark: SparkSession, sf_dir: str, kind: str, settings: BoostSettings = BoostSettings()):
-    """Train, calibrate and save a bundle; returns (bundle, adjustments, rows, rounds, status)."""
+def saved_rounds(versions: DataFrame) -> dict[str, int] | None:
+    """Round counts of the newest version that has a positive one for every model."""
+    counts = [F.coalesce(F.col(f"training_rounds.{name}"), F.lit(0)) for name in MODEL_NAMES]
+    whole = versions.where(F.least(*counts) > 0)
+    best = whole.agg(F.max_by("training_rounds", F.struct("trained_at", "model_version")).alias("r")).first()["r"]
+    return best.asDict() if best is not None else None
+
+
+def train_bundle(spark: SparkSession, sf_dir: str, kind: str, settings: BoostSettings = BoostSettings(),
+                 definition: SplitDefinition | None = None):
+    """Train and calibrate a bundle; returns (bundle, adjustments, rows, rounds, status).
+
+    Historical training selects round counts on validation rows; refits take the saved ones.
+    """
     t = _tables(spark, sf_dir)
+    definition = definition or (PRODUCTION_SPLITS if kind == PRODUCTION else DEFAULT_SPLITS)
+    cal_split = "calibration"
     if kind == HISTORICAL:
-        models, report, _, vocab = select_models(spark, t, settings)
+        models, report, _, vocab = select_models(spark, t, settings, definition)
         rounds = {r.model: r.rounds for r in report.collect()}
         if not models:
             return None, None, None, rounds, "no_training_rows"
-        rows = gated_rows(t, DEFAULT_SPLITS)
-        train = model_rows(rows, vocab, ["train", "val"])
-        cal_split = "calibration"
     else:
-        hist = registry(spark, sf_dir).where(F.col("model_version").startswith("hourwise-historical"))
-        best = hist.agg(F.max_by("training_rounds", "trained_at").alias("r")).first()["r"]
-        if best is None:
+        rounds, vocab = saved_rounds(registry(spark, sf_dir)), vocabulary(t)
+        if rounds is None:
             return None, None, None, {}, "no_saved_rounds"
-        rounds = best.asDict()
-        vocab = vocabulary(t)
-        rows = gated_rows(t, PRODUCTION_SPLITS)
-        train = model_rows(rows, vocab, "train")
-        cal_split = "calibration"
+    rows = gated_rows(t, definition)
+    train = model_rows(rows, vocab, ["train", "val"])
     if train.limit(1).count() == 0:
         return None, None, None, rounds, "no_training_rows"
     bundle = Bundle(fit_fixed(train, rounds, settings), vocab)
@@ -248,26 +257,31 @@ def _status_frame(spark, kind, rounds, status) -> DataFrame:
                                       "q50_rounds int, q90_rounds int")
 
 
-def historical_training(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Select rounds, refit on train plus val, calibrate, test, and register the bundle."""
+def historical_training(spark: SparkSession, sf_dir: str, settings: BoostSettings = BoostSettings(),
+                        definition: SplitDefinition = DEFAULT_SPLITS) -> DataFrame:
+    """Select rounds, refit on train plus val, calibrate, and register the bundle."""
     spark = prepare(spark)
-    bundle, adj, rows, rounds, status = train_bundle(spark, sf_dir, HISTORICAL)
+    bundle, adj, rows, rounds, status = train_bundle(spark, sf_dir, HISTORICAL, settings, definition)
     if bundle is None:
         return _status_frame(spark, HISTORICAL, rounds, status)
     return save_and_register(spark, sf_dir, HISTORICAL, bundle, adj, rows, rounds)
 
 
-def fixed_round_refit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Refit fresh models on train plus val with the selected round counts."""
+def fixed_round_refit(spark: SparkSession, sf_dir: str, settings: BoostSettings = BoostSettings(),
+                      definition: SplitDefinition = DEFAULT_SPLITS) -> DataFrame:
+    """Refit fresh models on train plus val with the saved round counts and save them as one bundle."""
     spark = prepare(spark)
-    bundle, _, _, rounds, status = train_bundle(spark, sf_dir, HISTORICAL)
-    return _status_frame(spark, "refit", rounds, status)
+    bundle, adj, rows, rounds, status = train_bundle(spark, sf_dir, REFIT, settings, definition)
+    if bundle is not None:
+        save_and_register(spark, sf_dir, REFIT, bundle, adj, rows, rounds)
+    return _status_frame(spark, REFIT, rounds, status)
 
 
-def production_refit(spark: SparkSession, sf_dir: str) -> DataFrame:
+def production_refit(spark: SparkSession, sf_dir: str, settings: BoostSettings = BoostSettings(),
+                     definition: SplitDefinition = PRODUCTION_SPLITS) -> DataFrame:
     """Refit with saved rounds on the production windows, recalibrate, register a separate bundle."""
     spark = prepare(spark)
-    bundle, adj, rows, rounds, status = train_bundle(spark, sf_dir, PRODUCTION)
+    bundle, adj, rows, rounds, status = train_bundle(spark, sf_dir, PRODUCTION, settings, definition)
     if bundle is None:
         return _status_frame(spark, PRODUCTION, rounds, status)
     return save_and_register(spark, sf_dir, PRODUCTION, bundle, adj, rows, rounds)
@@ -283,10 +297,11 @@ def calibrate_model_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return adj
 
 
-def evaluation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+def evaluation_report(spark: SparkSession, sf_dir: str, settings: BoostSettings = BoostSettings(),
+                      definition: SplitDefinition = DEFAULT_SPLITS) -> DataFrame:
     """Per split and model accuracy of a freshly trained historical bundle."""
     spark = prepare(spark)
-    bundle, adj, rows, _, _ = train_bundle(spark, sf_dir, HISTORICAL)
+    bundle, adj, rows, _, _ = train_bundle(spark, sf_dir, HISTORICAL, settings, definition)
     if bundle is None:
         return spark.createDataFrame([], "split string, model string, rows bigint, mae_mw double, "
                                          "mape_percent double, pinball_loss double, interval_coverage double")
@@ -339,8 +354,11 @@ def batch_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def daily_forecast(spark: SparkSession, sf_dir: str, forecast_date=dt.date(2026, 11, 15),
-                   issued_at="2026-11-14T06:00:00Z") -> DataFrame:
-    """Gate history, build features, score with the newest bundle, widen, and store the run."""
+                   issued_at="2026-11-14T06:00:00Z", store_name: str = "daily_forecast") -> DataFrame:
+    """Gate history, build features, score with the newest bundle, widen, and store the run.
+
+    Only series that get a forecast get a run. Both go to the named store, where they can be reconciled.
+    """
     from hourwise.plans.tables import get_or_create_runs
 
     spark = prepare(spark)
@@ -362,7 +380,7 @@ def daily_forecast(spark: SparkSession, sf_dir: str, forecast_date=dt.date(2026,
           for c, f in zip(FEATURE_TABLE.fieldNames(), FEATURE_TABLE.fields) if c not in (LABEL, "feature_version")],
         F.lit(f"live_{forecast_date}").alias("feature_version"),
     )
-    store.write_version(live, warehouse(spark, sf_dir, "model_features"), "feature_version")
+    store.write_version(live, warehouse(spark, sf_dir, "model_features"), "feature_version", f"live_{forecast_date}")
     scored = bundle.score(rows.select("series_id", "valid_at", *INPUT_ORDER), ["series_id", "valid_at"])
     if adj is None:
         adj = spark.createDataFrame([], "series_id string, adjustment double")
@@ -372,12 +390,12 @@ def daily_forecast(spark: SparkSession, sf_dir: str, forecast_date=dt.date(2026,
         F.col("q50").alias("q50_forecast_mw"),
         (F.col("q90") + F.coalesce("adjustment", F.lit(0.0))).alias("q90_forecast_mw"),
     )
-    runs = get_or_create_runs(spark, sf_dir, forecast_date, version, issued_at)
+    runs = get_or_create_runs(spark, sf_dir, forecast_date, version, issued_at, rows.select("series_id"), store_name)
     out = widened.join(runs.select("series_id", "run_id"), "series_id").select(
         "series_id", "run_id", "valid_at", "point_forecast_mw", "q10_forecast_mw", "q50_forecast_mw", "q90_forecast_mw"
     ).checkpoint()
-    upsert_values(spark, _values_store(spark, sf_dir, "daily_forecast"),
-                  out.drop("series_id"), f"forecast-{forecast_date}-{version}")
+    upsert_values(spark, _values_store(spark, sf_dir, store_name), out.drop("series_id"),
+                  f"forecast-{store.content_key(out, 'run_id', 'valid_at')}")
     return out
 
 

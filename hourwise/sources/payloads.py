@@ -2,8 +2,9 @@
 
 A payload holds an `hourly` object of parallel arrays (`time` plus one array
 per field) and an `hourly_units` map. The JSON is parsed once per payload
-with an explicit schema; arrays become rows with `posexplode`, so the work
-is spread over payloads and never passes through the driver.
+with an explicit schema; parallel arrays are zipped into rows, so the work
+is spread over payloads and never passes through the driver. A time that can't
+be read becomes a NULL instant and stops nothing else.
 """
 
 from __future__ import annotations
@@ -45,17 +46,18 @@ def decode(payloads: DataFrame) -> DataFrame:
         F.element_at("hourly", F.lit("time")).alias("times"),
         F.explode(F.map_filter("hourly", lambda k, v: k != F.lit("time"))).alias("field", "values"),
     )
+    # Each row gets its own time and value, never the whole arrays.
     cells = fields.select(
-        "payload_id", "series_id", "fetched_at", "units", "times", "field",
-        F.posexplode("values").alias("pos", "raw"),
+        "payload_id", "series_id", "fetched_at", "field", F.element_at("units", F.col("field")).alias("unit"),
+        F.inline(F.arrays_zip(F.col("times").alias("time"), F.col("values").alias("raw"))),
     )
     return cells.select(
         "payload_id",
         "series_id",
         "fetched_at",
-        F.to_timestamp(F.element_at("times", F.col("pos") + 1), TIME_PATTERN).alias("observed_at"),
+        F.try_to_timestamp("time", F.lit(TIME_PATTERN)).alias("observed_at"),
         "field",
-        F.element_at("units", F.col("field")).alias("unit"),
+        "unit",
         F.col("raw").try_cast("double").alias("value"),
     )
 
@@ -122,15 +124,13 @@ def fixed_lead_rows(payloads: DataFrame, lead: int, start=None, end=None) -> Dat
     ok = parsed.where(rejection_reason(F.col("hourly"), F.col("units"), lead).isNull())
     cells = ok.select(
         *ID_COLUMNS,
-        F.posexplode(F.element_at("hourly", F.lit("time"))).alias("pos", "time"),
-        F.element_at("hourly", F.lit(at_field)).alias("at"),
-        F.element_at("hourly", F.lit(dp_field)).alias("dp"),
+        F.inline(F.arrays_zip(*[F.element_at("hourly", F.lit(f)).alias(n) for f, n in (("time", "time"), (at_field, "at"), (dp_field, "dp"))])),
     )
     rows = cells.select(
         *ID_COLUMNS,
-        F.to_timestamp("time", TIME_PATTERN).alias("observed_at"),
-        F.element_at("at", F.col("pos") + 1).try_cast("double").alias(WEATHER_FIELDS[0]),
-        F.element_at("dp", F.col("pos") + 1).try_cast("double").alias(WEATHER_FIELDS[1]),
+        F.try_to_timestamp("time", F.lit(TIME_PATTERN)).alias("observed_at"),
+        F.col("at").try_cast("double").alias(WEATHER_FIELDS[0]),
+        F.col("dp").try_cast("double").alias(WEATHER_FIELDS[1]),
     )
     lo = F.col("requested_start").cast("timestamp")
     hi = F.date_add("requested_end", 1).cast("timestamp")

@@ -4,7 +4,7 @@ Two layouts cover every stored table:
 
 * **Versioned tables** (hourly load, hourly weather, features) are
   partitioned by their version column. Writing a version replaces only that
-  partition (dynamic partition overwrite); other versions stay.
+  partition, also when the new version has no rows; other versions stay.
 * **Keyed tables** (raw store, forecast values, daily metrics, runs) are
   append-only logs of batches. Each write lands in its own `_batch`
   partition, named by the caller from the content it writes, so a rerun or
@@ -19,6 +19,7 @@ leaves at most one batch to redo.
 from __future__ import annotations
 
 import time
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,14 +37,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_version(df: DataFrame, path: str, version_col: str) -> None:
-    """Replace the partitions of the versions present in `df`; other versions stay."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(version_col)
-        .parquet(path)
-    )
+def write_version(df: DataFrame, path: str, version_col: str, version: str) -> None:
+    """Make `df` the whole content of one version; other versions stay."""
+    df.drop(version_col).write.mode("overwrite").parquet(f"{path}/{version_col}={quote(version)}")
 
 
 def read_version(spark: SparkSession, path: str, schema: T.StructType, version_col: str, version: str) -> DataFrame:
@@ -96,7 +92,25 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType, key: list[
     return picked.select(*[F.col(c) if c in key else F.col(f"{c}.v").alias(c) for c in schema.fieldNames()])
 
 
+def content_key(rows: DataFrame, *columns: str) -> str:
+    """Stands for a set of rows, to name the batch that holds them."""
+    found = rows.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64(*columns)).alias("h")).first()
+    return f"{found.n}-{(found.h or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
 def seed_once(spark: SparkSession, path: str, df: DataFrame, batch: str = "base") -> None:
-    """Write the first batch of a keyed log unless the log already exists."""
-    if not path_exists(spark, path):
+    """Write the first batch of a keyed log unless it is there.
+
+    A batch's folder appears when its write is complete, so a log that a failed write left behind is seeded again.
+    """
+    if not path_exists(spark, f"{path}/{BATCH}={batch}"):
         append_batch(df, path, batch, seq=0)
+
+
+def with_added(landed: DataFrame, path: str, schema: T.StructType, key: list[str]) -> DataFrame:
+    """Landed rows as they are, and those that a keyed log has under other keys."""
+    spark = landed.sparkSession
+    if not path_exists(spark, path):
+        return landed
+    added = read_latest(spark, path, schema, key).dropna(subset=key)
+    return landed.unionByName(added.join(landed.select(*key), key, "left_anti").select(*landed.columns))
