@@ -37,9 +37,11 @@ def weather_store_of(t: Tables, lead: int = DEFAULT_WEATHER_LEAD, start=None, en
     return payload_ops.weather_store(t.weather_payloads, lead, start, end)
 
 
-def labeled_frame(t: Tables) -> DataFrame:
-    hourly = hourly_op(t.load_readings).checkpoint()
-    return feat_ops.labeled_features(hourly, t.holiday_calendar, weather_store_of(t))
+def labeled_frame(t: Tables, readings: DataFrame | None = None, payloads: DataFrame | None = None) -> DataFrame:
+    """Labeled features of the landed readings and payloads, or of those given."""
+    hourly = hourly_op(t.load_readings if readings is None else readings).checkpoint()
+    weather = payload_ops.weather_store(t.weather_payloads if payloads is None else payloads, DEFAULT_WEATHER_LEAD)
+    return feat_ops.labeled_features(hourly, t.holiday_calendar, weather)
 
 
 # ------------------------------------------------------------- calendar

@@ -2,7 +2,8 @@
 batch scoring and the daily forecast.
 
 Training rows are the labeled features of the (series, split) pairs that pass
-the input gate, pooled over series. Bundles are written under the store folder
+the input gate, pooled over series. They come from the landed tables together
+with those kept for training, whose series have a long history. Bundles are written under the store folder
 with Spark's writers and registered in a model-version log, so scoring jobs
 find the newest bundle by the registry, never by a local path.
 """
@@ -10,6 +11,7 @@ find the newest bundle by the registry, never by a local path.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,24 +19,27 @@ from pyspark.sql import types as T
 
 from hourwise.config import (
     DEFAULT_SPLITS,
+    FEATURE_VERSION,
     INTERVAL_COVERAGE,
     LABEL,
+    PROCESSING_VERSION,
     PRODUCTION_SPLITS,
     BoostSettings,
     SplitDefinition,
 )
-from hourwise.functions.scoring import mae, mape, pinball
+from hourwise.functions.scoring import conformal_score, mae, mape, pinball
 from hourwise.functions.numeric import is_finite
+from hourwise.functions.timefn import local_date
 from hourwise.models.boosting import INPUT_ORDER, Bundle, Objective, boost, check_inputs, vectorize
 from hourwise.operators import calendar as cal_ops
 from hourwise.operators import features as feat_ops
 from hourwise.operators import runs as run_ops
 from hourwise.operators.hourly import hourly_load as hourly_op
-from hourwise.plans.features import assign_splits, input_gate, labeled_frame, weather_store_of
+from hourwise.plans.features import assign_splits, input_gate, labeled_frame, split_violations, weather_store_of
 from hourwise.plans.load import history_completeness_gate
 from hourwise.session import prepare, store_dir
 from hourwise.sources import store
-from hourwise.sources.tables import MODEL_VERSIONS, Tables
+from hourwise.sources.tables import MODEL_VERSIONS, Tables, table_path
 
 MODEL_NAMES = {"point": None, "q10": 0.1, "q50": 0.5, "q90": 0.9}
 ROUNDS_SCHEMA = "model string, objective string, rounds int, best_val_loss double, rounds_trained int, " \
@@ -50,11 +55,26 @@ def vocabulary(t: Tables) -> list[str]:
     return [r.holiday_name for r in cal_ops.holiday_vocabulary(t.holiday_calendar).orderBy("code").collect()]
 
 
-def gated_rows(t: Tables, definition: SplitDefinition = DEFAULT_SPLITS) -> DataFrame:
-    """Labeled rows with their split, for (series, split) pairs that pass every gate rule."""
-    frame = labeled_frame(t)
-    passed = input_gate(frame, definition).where("passed").select("series_id", "split")
-    return assign_splits(frame, definition).join(passed, ["series_id", "split"], "left_semi")
+def with_training(t: Tables, landed: str, kept: str) -> DataFrame:
+    """A landed table and, where the folder has it, the one kept for training, as one."""
+    rows = getattr(t, landed)
+    return rows.unionByName(getattr(t, kept)) if store.path_exists(t.spark, table_path(t.input_dir, kept)) else rows
+
+
+def gated_rows(t: Tables, definition: SplitDefinition = DEFAULT_SPLITS, whole: bool = False) -> DataFrame:
+    """Labeled rows with their split, for (series, split) pairs that pass every gate rule.
+
+    With `whole`, only series take part that pass in all splits.
+    """
+    frame = labeled_frame(
+        t, with_training(t, "load_readings", "training_readings"), with_training(t, "weather_payloads", "training_payloads")
+    )
+    gate = input_gate(frame, definition)
+    if whole:
+        passed, keys = gate.groupBy("series_id").agg(F.every("passed").alias("passed")).where("passed"), ["series_id"]
+    else:
+        passed, keys = gate.where("passed"), ["series_id", "split"]
+    return assign_splits(frame, definition).join(passed.select(*keys), keys, "left_semi")
 
 
 def model_rows(rows: DataFrame, vocab: list[str], split: str | list[str]) -> DataFrame:
@@ -64,10 +84,10 @@ def model_rows(rows: DataFrame, vocab: list[str], split: str | list[str]) -> Dat
 
 
 def select_models(spark: SparkSession, t: Tables, settings: BoostSettings = BoostSettings(),
-                  definition: SplitDefinition = DEFAULT_SPLITS):
-    """Boost every model on train with early stopping on val; returns (models, report rows, val rows)."""
+                  definition: SplitDefinition = DEFAULT_SPLITS, rows: DataFrame | None = None):
+    """Boost every model on train with early stopping on val; returns (models, report rows, val rows, vocabulary)."""
     vocab = vocabulary(t)
-    rows = gated_rows(t, definition)
+    rows = gated_rows(t, definition) if rows is None else rows
     train, val = model_rows(rows, vocab, "train"), model_rows(rows, vocab, "val")
     n_train, n_val = train.count(), val.count()
     report, models = [], {}
@@ -194,15 +214,44 @@ def report_rows(bundle: Bundle, rows: DataFrame, adjustments: DataFrame | None)
     )
 
 
+SERIES_REPORT = "series_id string, split string, model_version string, rows bigint, point_mae_mw double, " \
+                "point_mape_percent double, q10_pinball_loss double, q50_pinball_loss double, " \
+                "q90_pinball_loss double, adjustment_mw double, coverage double"
+
+
+def series_report(bundle: Bundle, rows: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """Per series and split: rows, errors of the unwidened forecasts, and coverage of the widened interval."""
+    keys = ["series_id", "valid_at", "split"]
+    scored = bundle.score(rows.drop(LABEL), keys).join(rows.select(*keys, LABEL), keys)
+    y = F.col(LABEL)
+    # Compares distances, as bounds moved by the adjustment may miss an actual on them by rounding.
+    inside = conformal_score(y, F.col("q10"), F.col("q90")) <= F.col("adjustment")
+    return scored.join(adjustments.select("series_id", "adjustment"), "series_id").groupBy("series_id", "split").agg(
+        F.count("*").alias("rows"),
+        mae(y, F.col("point")).alias("point_mae_mw"),
+        mape(y, F.col("point")).alias("point_mape_percent"),
+        *[pinball(y, F.col(n), q).alias(f"{n}_pinball_loss") for n, q in MODEL_NAMES.items() if q is not None],
+        F.max("adjustment").alias("adjustment_mw"),
+        F.avg(inside.cast("double")).alias("coverage"),
+    )
+
+
 HISTORICAL = "historical"
 REFIT = "refit"
 PRODUCTION = "production"
+VERSIONS = {"feature_version": FEATURE_VERSION, "processing_version": PROCESSING_VERSION}
 
 
 def saved_rounds(versions: DataFrame) -> dict[str, int] | None:
-    """Round counts of the newest version that has a positive one for every model."""
+    """Round counts of the newest version that has a positive one for every model.
+
+    Counts that were saved under another feature or processing version don't count.
+    """
     counts = [F.coalesce(F.col(f"training_rounds.{name}"), F.lit(0)) for name in MODEL_NAMES]
     whole = versions.where(F.least(*counts) > 0)
+    for name, version in VERSIONS.items():
+        saved_under = F.get_json_object("training_metrics", f"$.{name}")
+        whole = whole.where(F.coalesce(saved_under, F.lit(version)) == version)
     best = whole.agg(F.max_by("training_rounds", F.struct("trained_at", "model_version")).alias("r")).first()["r"]
     return best.asDict() if best is not None else None
 
@@ -216,8 +265,11 @@ def train_bundle(spark: SparkSession, sf_dir: str, kind: str, settings: BoostSet
     t = _tables(spark, sf_dir)
     definition = definition or (PRODUCTION_SPLITS if kind == PRODUCTION else DEFAULT_SPLITS)
     cal_split = "calibration"
+    rows = gated_rows(t, definition, whole=kind == HISTORICAL).checkpoint()
     if kind == HISTORICAL:
-        models, report, _, vocab = select_models(spark, t, settings, definition)
+        if split_violations(rows, rows.select("series_id").distinct(), definition).limit(1).count():
+            raise ValueError("splits overlap, have gaps or are out of order")
+        models, report, _, vocab = select_models(spark, t, settings, definition, rows)
         rounds = {r.model: r.rounds for r in report.collect()}
         if not models:
             return None, None, None, rounds, "no_training_rows"
@@ -225,7 +277,6 @@ def train_bundle(spark: SparkSession, sf_dir: str, kind: str, settings: BoostSet
         rounds, vocab = saved_rounds(registry(spark, sf_dir)), vocabulary(t)
         if rounds is None:
             return None, None, None, {}, "no_saved_rounds"
-    rows = gated_rows(t, definition)
     train = model_rows(rows, vocab, ["train", "val"])
     if train.limit(1).count() == 0:
         return None, None, None, rounds, "no_training_rows"
@@ -239,16 +290,17 @@ def _version(kind: str, when: dt.datetime) -> str:
     return f"hourwise-{kind}-{when:%Y%m%d%H%M%S}"
 
 
-def save_and_register(spark, sf_dir, kind, bundle, adjustments, rows, rounds) -> DataFrame:
+def save_and_register(spark, sf_dir, kind, bundle, adjustments, rows, rounds, metrics: dict | None = None) -> DataFrame:
     when = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     version = _version(kind, when)
     path = f"{models_root(spark, sf_dir)}/bundles/{version}"
     bundle.save(spark, path)
     if adjustments is not None:
         adjustments.write.mode("overwrite").parquet(f"{path}/_adjustments")
-    dates = rows.agg(F.min("valid_at").alias("a"), F.max("valid_at").alias("b")).first()
-    return register(spark, sf_dir, version, when, path, dates["a"].date() if dates["a"] else None,
-                    dates["b"].date() if dates["b"] else None, rounds, f'{{"kind": "{kind}"}}')
+    day = local_date("valid_at")
+    dates = rows.where(F.col("split").isin("train", "val")).agg(F.min(day).alias("a"), F.max(day).alias("b")).first()
+    return register(spark, sf_dir, version, when, path, dates["a"], dates["b"], rounds,
+                    json.dumps({"kind": kind, **VERSIONS, **(metrics or {})}))
 
 
 def _status_frame(spark, kind, rounds, status) -> DataFrame:
@@ -259,12 +311,22 @@ def _status_frame(spark, kind, rounds, status) -> DataFrame:
 
 def historical_training(spark: SparkSession, sf_dir: str, settings: BoostSettings = BoostSettings(),
                         definition: SplitDefinition = DEFAULT_SPLITS) -> DataFrame:
-    """Select rounds, refit on train plus val, calibrate, and register the bundle."""
+    """Select rounds, refit on train plus val, calibrate, test, and register the bundle.
+
+    Returns the calibration and test metrics of every series whose splits all pass the input gate.
+    """
     spark = prepare(spark)
-    bundle, adj, rows, rounds, status = train_bundle(spark, sf_dir, HISTORICAL, settings, definition)
+    bundle, adj, rows, rounds, _ = train_bundle(spark, sf_dir, HISTORICAL, settings, definition)
     if bundle is None:
-        return _status_frame(spark, HISTORICAL, rounds, status)
-    return save_and_register(spark, sf_dir, HISTORICAL, bundle, adj, rows, rounds)
+        return spark.createDataFrame([], SERIES_REPORT)
+    adj = adj.checkpoint()
+    report = series_report(bundle, rows.where(F.col("split").isin("calibration", "test")), adj).checkpoint()
+    mean = lambda c: F.sum(F.col(c) * F.col("rows")) / F.sum("rows")
+    pooled = report.groupBy("split").agg(*[mean(c).alias(c) for c in ("point_mae_mw", "coverage")]).collect()
+    metrics = {r["split"]: {"point_mae_mw": r["point_mae_mw"], "coverage": r["coverage"]} for r in pooled}
+    version = save_and_register(spark, sf_dir, HISTORICAL, bundle, adj, rows, rounds, metrics).first()["model_version"]
+    names = [field.split()[0] for field in SERIES_REPORT.split(", ")]
+    return report.withColumn("model_version", F.lit(version)).select(*names)
 
 
 def fixed_round_refit(spark: SparkSession, sf_dir: str, settings: BoostSettings = BoostSettings(),

@@ -121,7 +121,9 @@ DAILY_METRICS = T.StructType(
 
 SCHEMAS = {
     "load_readings": LOAD_READINGS,
+    "training_readings": LOAD_READINGS,
     "weather_payloads": WEATHER_PAYLOADS,
+    "training_payloads": WEATHER_PAYLOADS,
     "operator_forecasts": OPERATOR_FORECASTS,
     "series_catalog": SERIES_CATALOG,
     "holiday_calendar": HOLIDAY_CALENDAR,

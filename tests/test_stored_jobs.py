@@ -11,6 +11,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from hourwise.config import BoostSettings, SplitDefinition
 from hourwise.operators.hourly import hourly_load
@@ -87,6 +88,21 @@ def test_refit_takes_saved_rounds_and_reports(spark, folder):
     assert all(r.rows > 0 and math.isfinite(r.mae_mw) for r in report)
 
 
+def test_training_reads_series_kept_for_it(spark, folder):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("load_readings", "weather_payloads", "holiday_calendar", "model_versions"):
+        os.symlink(os.path.join(folder, f"{name}.parquet"), os.path.join(path, f"{name}.parquet"))
+    for landed_name, kept in (("load_readings", "training_readings"), ("weather_payloads", "training_payloads")):
+        rows = schemas.read_table(spark, folder, landed_name).where("series_id = 'a'")
+        rows.withColumn("series_id", F.lit("long")).write.parquet(os.path.join(path, f"{kept}.parquet"))
+    found = training.historical_training(spark, path, QUICK, SPLITS).collect()
+    assert {(r.series_id, r.split, r.rows) for r in found} == {(s, p, 72) for s in ("a", "long") for p in ("calibration", "test")}
+    assert len({r.model_version for r in found}) == len({r.adjustment_mw for r in found}) == 1
+    assert all(r.coverage >= 0.8 for r in found if r.split == "calibration") and all(r.point_mae_mw > 0 for r in found)
+    saved = training.registry(spark, path).where(F.col("model_version") == found[0].model_version).first()
+    assert (saved.training_start, saved.training_end) == (dt.date(2026, 5, 9), dt.date(2026, 5, 21))
+
+
 def test_new_series_keeps_earlier_runs(spark, folder):
     def runs(*series):
         chosen = spark.createDataFrame([(s,) for s in series], "series_id string")
