@@ -3,8 +3,8 @@
 A run of words is an anchor if the least of its words' hashes stands at either end.
 That depends on nothing but the run itself, so a passage has the same anchors wherever
 it stands and whatever surrounds it, and no stretch of text is without them for long.
-A fingerprint keeps the anchors with the least hashes. Everything here is column
-expressions.
+A fingerprint holds all anchors in text order with their positions, so that it shows
+which passages two texts share and where. Everything here is column expressions.
 """
 
 from __future__ import annotations
@@ -13,11 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RUN = 4
-KEPT = 64
 # Texts with fewer characters are read by character instead of by word.
 SHORT = 200
-# Hexadecimal digits of an anchor.
-DIGITS = 10
 
 
 def _units(text: Column) -> Column:
@@ -27,49 +24,31 @@ def _units(text: Column) -> Column:
     return F.transform(units, lambda unit: F.xxhash64(unit))
 
 
-def anchors(text: Column, run: int = RUN) -> Column:
-    """Anchors in text order, as an array of (position, hash); positions count words, or characters of short texts.
+def _anchors(units: Column, run: int) -> Column:
+    """Anchors among hashes of units, as an array of (position, hash)."""
+    starts = F.when(F.size(units) >= run, F.sequence(F.lit(0), F.size(units) - run)).otherwise(F.array().cast("array<int>"))
 
-    Null and empty texts, and those shorter than one run, have none.
-    """
-    units = _units(F.coalesce(text, F.lit("")))
-
-    def of(units: Column) -> Column:
-        starts = F.when(F.size(units) >= run, F.sequence(F.lit(0), F.size(units) - run)).otherwise(F.array().cast("array<int>"))
-
-        def anchor(start: Column) -> Column:
-            inside = [F.get(units, start + i) for i in range(run)]
-            closed = F.least(inside[0], inside[-1]) <= F.least(*inside[1:-1])
-            return F.when(closed, F.struct(start.alias("position"), F.xxhash64(*inside).alias("hash")))
-
-        return F.filter(F.transform(starts, anchor), lambda found: found.isNotNull())
+    def anchor(start: Column) -> Column:
+        inside = [F.get(units, start + i) for i in range(run)]
+        closed = F.least(inside[0], inside[-1]) <= F.least(*inside[1:-1])
+        return F.when(closed, F.struct(start.alias("position"), F.xxhash64(*inside).alias("hash")))
 
-    # A one-element array names the hashes once, for all expressions that use them.
-    return F.flatten(F.transform(F.array(units), of))
+    return F.filter(F.transform(starts, anchor), lambda found: found.isNotNull())
 
 
-def fingerprint(text: Column, run: int = RUN, kept: int = KEPT) -> Column:
-    """The least `kept` anchors in order, each as hexadecimal digits.
+def fingerprint(text: Column, run: int = RUN) -> Column:
+    """All anchors in text order, as an array of (position, hash); positions count words, or characters of short texts.
 
-    Equal texts have equal fingerprints. A text without anchors gets a single one for all of it.
+    A text without anchors gets a single one for all of it. Null counts as empty.
     """
-    whole = F.array(F.xxhash64(F.lit(run), F.coalesce(text, F.lit(""))))
-    hashes = F.array_distinct(F.transform(anchors(text, run), lambda anchor: anchor["hash"]))
-    digits = F.transform(F.when(F.size(hashes) > 0, hashes).otherwise(whole), lambda h: F.right(F.lpad(F.hex(h), 16, "0"), F.lit(DIGITS)))
-    return F.array_join(F.slice(F.sort_array(F.array_distinct(digits)), 1, kept), "")
-
-
-def likeness(one: Column, other: Column, kept: int = KEPT) -> Column:
-    """Estimated share of anchors that two texts have in common, from 0 to 1, by their fingerprints."""
-
-    def split(fingerprint: Column) -> Column:
-        return F.regexp_extract_all(fingerprint, F.lit(f"(.{{{DIGITS}}})"), F.lit(1))
+    text = F.coalesce(text, F.lit(""))
+    whole = F.array(F.struct(F.lit(0).alias("position"), F.xxhash64(F.lit(run), text).alias("hash")))
+    # One-element arrays name a value once, for all expressions that use it.
+    found = F.transform(F.array(_units(text)), lambda units: _anchors(units, run))
+    return F.get(F.transform(found, lambda some: F.when(F.size(some) > 0, some).otherwise(whole)), F.lit(0))
 
-    def share(pair: Column) -> Column:
-        # The least anchors of both texts together are a fair sample of all they have.
-        least = F.slice(F.sort_array(F.array_union(pair["one"], pair["other"])), 1, kept)
-        common = F.size(F.array_intersect(least, F.array_intersect(pair["one"], pair["other"])))
-        return common / F.size(least)
 
-    pair = F.array(F.struct(split(one).alias("one"), split(other).alias("other")))
-    return F.when(one == other, F.lit(1.0)).otherwise(F.get(F.transform(pair, share), F.lit(0)))
+def likeness(one: Column, other: Column) -> Column:
+    """Share of different anchors that two texts have in common, from 0 to 1, by their fingerprints."""
+    one, other = one["hash"], other["hash"]
+    return F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))

@@ -229,6 +229,17 @@ def test_fingerprints_follow_content(spark):
     assert same == empty == 1 and 0.3 < edited < 0.7 and other == 0 and short > 0
 
 
+def test_fingerprints_show_short_passages_of_long_texts(spark):
+    # Two made-up texts of 20,000 words that share 200.
+    one = words(0, 20_000)
+    other = words(100_000, 5_000) + " " + words(7_000, 200) + " " + words(200_000, 14_800)
+    row = spark.createDataFrame([(one, other)], "a string, b string").select(fingerprints.fingerprint(F.col("a")).alias("a"), fingerprints.fingerprint(F.col("b")).alias("b"))
+    row = row.select("*", fingerprints.likeness(F.col("a"), F.col("b")).alias("near")).first()
+    places = {anchor.hash: anchor.position for anchor in row.a}
+    shifts = [places[anchor.hash] - anchor.position for anchor in row.b if anchor.hash in places]
+    assert row.near > 0 and len(shifts) > 50 and set(shifts) == {2_000}
+
+
 def test_page_text(spark):
     # Made-up pages: two mark their article, the others share a menu.
     menu = "<div>Home News About us Contact Search Shop Help Login</div>"
