@@ -235,11 +235,21 @@ def test_fingerprints_show_short_passages_of_long_texts(spark):
     other = words(100_000, 5_000) + " " + words(7_000, 200) + " " + words(200_000, 14_800)
     row = spark.createDataFrame([(one, other)], "a string, b string").select(fingerprints.fingerprint(F.col("a")).alias("a"), fingerprints.fingerprint(F.col("b")).alias("b"))
     row = row.select("*", fingerprints.likeness(F.col("a"), F.col("b")).alias("near")).first()
-    places = {anchor.hash: anchor.position for anchor in row.a}
-    shifts = [places[anchor.hash] - anchor.position for anchor in row.b if anchor.hash in places]
+    places = {anchor.hash: anchor.position for anchor in row.a.words}
+    shifts = [places[anchor.hash] - anchor.position for anchor in row.b.words if anchor.hash in places]
     assert row.near > 0 and len(shifts) > 50 and set(shifts) == {2_000}
 
 
+def test_fingerprints_compare_texts_of_all_lengths(spark):
+    # Made-up pairs on both sides of 200 characters: with words, and without any space.
+    unspaced = "".join(chr(0x4E00 + 37 * i % 5000) for i in range(210))
+    rows = [(words(100, 45), words(100, 34)), (unspaced, unspaced[:190]), (unspaced, words(100, 45))]
+    assert all(len(a) > 200 for a, _ in rows) and all(len(b) < 200 for _, b in rows[:2])
+    pairs = spark.createDataFrame(rows, "a string, b string").select(fingerprints.fingerprint(F.col("a")).alias("a"), fingerprints.fingerprint(F.col("b")).alias("b"))
+    spaced, without, different = [r.near for r in pairs.select(fingerprints.likeness(F.col("a"), F.col("b")).alias("near")).collect()]
+    assert spaced > 0.5 and without > 0.8 and different == 0
+
+
 def test_page_text(spark):
     # Made-up pages: two mark their article, the others share a menu.
     menu = "<div>Home News About us Contact Search Shop Help Login</div>"
