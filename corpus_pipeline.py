@@ -44,8 +44,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document goes in sequences of 1024 tokens."""
-    return packing.pack_documents(docs, tokenizer("byte_bpe_50k.json"), TEXT_END)
+    """Sequences of 1024 tokens: the ids of each piece of each document, and where they go."""
+    return packing.pack_documents(docs, tokenizer("byte_bpe_50k.json"), TEXT_END, keep_ids=True)
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from hourwise.llm import chats, encoding, fingerprints, mixing, neighbours, packing, pages, repeats, similar, token_files, toxicity
 from hourwise.llm.storage import new_folder
 
@@ -221,6 +222,17 @@ def test_multi_index_finds_all_within_the_radius():
     assert index.within(codes[0], 1).tolist() == np.flatnonzero(distances <= 20).tolist()
 
 
+def test_packed_corpus_holds_its_texts(spark, documents):
+    pieces = defaultdict(list)
+    for row in corpus_pipeline.pack(spark, documents.where("doc_id in (1, 4, 12)"), "").collect():
+        pieces[row.doc_id].append((row.start, np.frombuffer(row.ids, "<u4")))
+    plain = Tokenizer.from_file(BYTES)
+    for doc_id, found in pieces.items():
+        ids = np.concatenate([ids for _, ids in sorted(found, key=lambda piece: piece[0])])
+        assert plain.decode(ids[:-1].tolist()) == dict(TEXTS)[doc_id]
+    assert len(pieces) == 3
+
+
 def test_fingerprints_follow_content(spark):
     base = words(0, 300)
     rows = [(base, base), (base, words(0, 200) + " " + words(900, 100)), (base, words(5000, 300)), (None, ""), ("short text", "short text, edited")]
