@@ -222,7 +222,7 @@ def group_similar(documents: DataFrame, words: int = SHINGLE_WORDS, similarity:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     survey = stored(_survey(texts, words), "sets")
     common = common_shingles(survey, MOST_COMMON)
-    kinds = survey.where("node is not null").groupBy("node", "size").agg(F.min("doc_id").alias("doc_id"))
+    kinds = survey.where("node is not null").groupBy("node", "size").agg(F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"))
     sizes = {row.size: row["count"] for row in kinds.where("size <= 100").groupBy("size").count().collect()}
     boundary = small_boundary(sizes, 1.0, similarity)
 
@@ -254,8 +254,12 @@ def group_similar(documents: DataFrame, words: int = SHINGLE_WORDS, similarity:
                 lists = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([some.column(0), some.column(1), lists], ["node", "home", "elements"]).filter(right)
 
-    wanted = homes.join(kinds, "node").where("doc_id is not null").select("doc_id", "node", "home")
-    sets = texts.join(wanted, "doc_id").select("node", "home", "text").mapInArrow(elements, "node long, home long, elements array<long>")
+    wanted = homes.join(kinds, "node")
+    named = texts.join(wanted.where("doc_id is not null").select("doc_id", "node", "home"), "doc_id").select("node", "home", "text")
+    # Sets whose rows all lack an id are found by their text.
+    without = texts.where("doc_id is null").dropDuplicates(["text_key"])
+    without = without.join(wanted.where("doc_id is null").select("text_key", "node", "home"), "text_key").select("node", "home", "text")
+    sets = named.unionByName(without).mapInArrow(elements, "node long, home long, elements array<long>")
     sets = stored(sets, "elements")
 
     near = _linked(homes.where("node != home").select(F.col("node").alias("a"), F.col("home").alias("b")), sets, similarity)

@@ -222,6 +222,15 @@ def test_multi_index_finds_all_within_the_radius():
     assert index.within(codes[0], 1).tolist() == np.flatnonzero(distances <= 20).tolist()
 
 
+def test_near_copies_without_ids_are_grouped(spark):
+    # Made-up near copies: two without ids, and one without beside one with.
+    texts = [(None, words(0, 60)), (None, words(0, 57) + " x y z"), (1, words(500, 60)), (None, words(500, 57) + " x y z"), (None, words(900, 60))]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    groups = Counter(r.group for r in similar.group_similar(rows).collect())
+    assert sorted(groups.values()) == [1, 2, 2]
+    assert similar.drop_similar(rows).count() == 3
+
+
 def test_packed_corpus_holds_its_texts(spark, documents):
     pieces = defaultdict(list)
     for row in corpus_pipeline.pack(spark, documents.where("doc_id in (1, 4, 12)"), "").collect():
