@@ -39,7 +39,7 @@ PARTS_AT_ONCE = 20_000
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter by which a vocabulary file writes each byte: itself if printable, else one from 256 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [byte for byte in range(256) if byte not in printable]
@@ -66,7 +66,7 @@ def _byte_level(path: str) -> Callable[[str], list[int]] | None:
     if None in numbers or any(a >= b for a, b in zip(numbers, numbers[1:])):
         return None
     special = {token["content"] for token in spec["added_tokens"]}
-    byte_of = _byte_letters()
+    byte_of = byte_letters()
     ranks = {bytes(map(byte_of.__getitem__, token)): rank for token, rank in model["vocab"].items() if token not in special}
     return tiktoken.Encoding("by-rank", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 

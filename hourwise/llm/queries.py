@@ -7,11 +7,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.llm import mixing, neighbours, packing, pages, repeats, similar, token_files, toxicity
+from hourwise.llm import (
+    mixing,
+    neighbours,
+    packing,
+    pages,
+    repeats,
+    resampling,
+    similar,
+    source_audit,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from hourwise.llm.storage import new_folder, table
 
 WORD_END = 1
 TEXT_END = 0
+CONTEXT_TOKENS = 1024
 
 
 def tokenizer(name: str) -> str:
@@ -70,3 +83,20 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters or more of their five-word shingles."""
     return similar.group_similar(table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a context of 1024 tokens."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(documents, tokenizer("byte_bpe_50k.json"), CONTEXT_TOKENS)
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and the twentieth drawn by it."""
+    return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language diverge in their words, and each one's marked terms."""
+    return source_audit.audit_sources(table(spark, folder, "documents"))
