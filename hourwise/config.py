@@ -8,7 +8,7 @@ job never derives a vocabulary or a window from the data it processes.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Local zone of every series: days, clock labels and calendar fields use it.
 ZONE = "Europe/Amsterdam"
@@ -114,6 +114,9 @@ class BoostSettings:
     point_cap: int = POINT_ROUND_CAP
     quantile_cap: int = QUANTILE_ROUND_CAP
     max_depth: int = 5
-    max_bins: int = 32
+    least_rows: int = 20
     seed: int = 7
-    quantiles: tuple[float, ...] = field(default=QUANTILES)
+    # Rounds between two updates of the common model, the shares that boost in each such leg, and a share's most rows.
+    leg_rounds: int = 50
+    shares: int = 4
+    share_rows: int = 1_000_000

@@ -30,7 +30,7 @@ from hourwise.config import (
 from hourwise.functions.scoring import conformal_score, mae, mape, pinball
 from hourwise.functions.numeric import is_finite
 from hourwise.functions.timefn import local_date
-from hourwise.models.boosting import INPUT_ORDER, Bundle, Objective, boost, check_inputs, vectorize
+from hourwise.models.boosting import INPUT_ORDER, QUANTILES, Bundle, boost
 from hourwise.operators import calendar as cal_ops
 from hourwise.operators import features as feat_ops
 from hourwise.operators import runs as run_ops
@@ -41,7 +41,6 @@ from hourwise.session import prepare, store_dir
 from hourwise.sources import store
 from hourwise.sources.tables import MODEL_VERSIONS, Tables, table_path
 
-MODEL_NAMES = {"point": None, "q10": 0.1, "q50": 0.5, "q90": 0.9}
 ROUNDS_SCHEMA = "model string, objective string, rounds int, best_val_loss double, rounds_trained int, " \
                 "cap int, train_rows bigint, val_rows bigint, status string"
 
@@ -77,68 +76,58 @@ def gated_rows(t: Tables, definition: SplitDefinition = DEFAULT_SPLITS, whole: b
     return assign_splits(frame, definition).join(passed.select(*keys), keys, "left_semi")
 
 
-def model_rows(rows: DataFrame, vocab: list[str], split: str | list[str]) -> DataFrame:
-    names = [split] if isinstance(split, str) else split
-    chosen = rows.where(F.col("split").isin(names)).withColumnRenamed(LABEL, "label")
-    return vectorize(chosen, vocab, ["series_id", "valid_at", "split", "label"]).checkpoint()
-
-
-def select_models(spark: SparkSession, t: Tables, settings: BoostSettings = BoostSettings(),
-                  definition: SplitDefinition = DEFAULT_SPLITS, rows: DataFrame | None = None):
-    """Boost every model on train with early stopping on val; returns (models, report rows, val rows, vocabulary)."""
-    vocab = vocabulary(t)
-    rows = gated_rows(t, definition) if rows is None else rows
-    train, val = model_rows(rows, vocab, "train"), model_rows(rows, vocab, "val")
-    n_train, n_val = train.count(), val.count()
-    report, models = [], {}
-    for name, q in MODEL_NAMES.items():
-        cap = settings.point_cap if q is None else settings.quantile_cap
-        objective = Objective(q)
-        if n_train == 0 or n_val == 0:
-            report.append((name, objective.name, 0, None, 0, cap, n_train, n_val, "no_training_rows"))
-            continue
-        model = boost(train, objective, settings, cap, val=val)
-        models[name] = model
-        trained = len(model.curve)
-        report.append((name, objective.name, model.rounds, min(model.curve), trained, cap, n_train, n_val,
-                       "stopped_early" if trained < cap else "reached_cap"))
-    return models, spark.createDataFrame(report, ROUNDS_SCHEMA), val, vocab
+def of_split(rows: DataFrame, *names: str) -> DataFrame:
+    return rows.where(F.col("split").isin(*names))
 
 
-def round_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Round count per model chosen on validation with patience, within the caps."""
-    return select_models(prepare(spark), _tables(spark, sf_dir))[1]
+def select_models(t: Tables, rows: DataFrame, settings: BoostSettings = BoostSettings(),
+                  models: dict[str, float | None] = QUANTILES) -> Bundle | None:
+    """Models boosted on the train rows, each with the rounds that were best on the val rows; None without rows."""
+    counts = {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()}
+    if not counts.get("train") or not counts.get("val"):
+        return None
+    return boost(of_split(rows, "train"), of_split(rows, "val"), vocabulary(t), settings, models=models)
 
 
-def point_model_train(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Validation predictions of the point model trained on gated train rows."""
+def round_selection(spark: SparkSession, sf_dir: str, settings: BoostSettings = BoostSettings()) -> DataFrame:
+    """Round count per model chosen on validation with patience, within the caps."""
     spark = prepare(spark)
     t = _tables(spark, sf_dir)
-    vocab = vocabulary(t)
-    rows = gated_rows(t)
-    train, val = model_rows(rows, vocab, "train"), model_rows(rows, vocab, "val")
-    if train.limit(1).count() == 0 or val.limit(1).count() == 0:
-        return spark.createDataFrame([], "series_id string, valid_at timestamp, prediction double")
-    settings = BoostSettings()
-    model = boost(train, Objective(None), settings, settings.point_cap, val=val)
-    return model.predict(val, "prediction").select("series_id", "valid_at", "prediction")
+    rows = gated_rows(t).checkpoint()
+    bundle = select_models(t, rows, settings)
+    n_train, n_val = of_split(rows, "train").count(), of_split(rows, "val").count()
+    report = []
+    for name, q in QUANTILES.items():
+        cap, objective = settings.point_cap if q is None else settings.quantile_cap, "squared" if q is None else f"pinball_{q:g}"
+        if bundle is None:
+            report.append((name, objective, 0, None, 0, cap, n_train, n_val, "no_training_rows"))
+            continue
+        curve = bundle.curves[name]
+        status = "stopped_early" if len(curve) < cap else "reached_cap"
+        report.append((name, objective, bundle.rounds[name], min(curve), len(curve), cap, n_train, n_val, status))
+    return spark.createDataFrame(report, ROUNDS_SCHEMA)
+
+
+def _validation_forecasts(spark: SparkSession, sf_dir: str, settings: BoostSettings, models: dict[str, float | None]) -> DataFrame:
+    """Forecasts of freshly selected models for every val row; no rows where nothing can be trained."""
+    t = _tables(prepare(spark), sf_dir)
+    rows = gated_rows(t).checkpoint()
+    bundle = select_models(t, rows, settings, models)
+    if bundle is None:
+        schema = ", ".join(["series_id string", "valid_at timestamp", *[f"{name} double" for name in models]])
+        return spark.createDataFrame([], schema)
+    keys = ["series_id", "valid_at"]
+    return bundle.score(of_split(rows, "val").select(*keys, *INPUT_ORDER), keys)
+
+
+def point_model_train(spark: SparkSession, sf_dir: str, settings: BoostSettings = BoostSettings()) -> DataFrame:
+    """Validation predictions of the point model trained on gated train rows."""
+    return _validation_forecasts(spark, sf_dir, settings, {"point": None}).withColumnRenamed("point", "prediction")
 
 
-def quantile_models_train(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quantile_models_train(spark: SparkSession, sf_dir: str, settings: BoostSettings = BoostSettings()) -> DataFrame:
     """Validation predictions of the three independent quantile models."""
-    spark = prepare(spark)
-    t = _tables(spark, sf_dir)
-    vocab = vocabulary(t)
-    rows = gated_rows(t)
-    train, val = model_rows(rows, vocab, "train"), model_rows(rows, vocab, "val")
-    if train.limit(1).count() == 0 or val.limit(1).count() == 0:
-        return spark.createDataFrame([], "series_id string, valid_at timestamp, q10 double, q50 double, q90 double")
-    settings = BoostSettings()
-    out = val
-    for name in ("q10", "q50", "q90"):
-        model = boost(train, Objective(MODEL_NAMES[name]), settings, settings.quantile_cap, val=val)
-        out = model.predict(out, name)
-    return out.select("series_id", "valid_at", "q10", "q50", "q90")
+    return _validation_forecasts(spark, sf_dir, settings, {name: q for name, q in QUANTILES.items() if q is not None})
 
 
 # ---------------------------------------------------------------- bundles
@@ -168,21 +157,14 @@ def register(spark: SparkSession, sf_dir: str, version: str, trained_at: dt.date
     return df
 
 
-def fit_fixed(train: DataFrame, rounds: dict[str, int], settings: BoostSettings) -> dict:
-    models = {}
-    for name, n in rounds.items():
-        if not n or n <= 0:
-            raise ValueError(f"model {name} needs a positive round count, got {n}")
-        cap = settings.point_cap if MODEL_NAMES[name] is None else settings.quantile_cap
-        models[name] = boost(train, Objective(MODEL_NAMES[name]), settings, cap, rounds=n)
-    return models
+def with_label(bundle: Bundle, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Forecasts of labeled rows beside their label, which the models never see."""
+    return bundle.score(rows.select(*keys, *bundle.bins.features), keys).join(rows.select(*keys, LABEL), keys)
 
 
 def calibrate(bundle: Bundle, rows: DataFrame, coverage: float = INTERVAL_COVERAGE) -> DataFrame:
     """Per-series conformal widening of the scored q10..q90 interval on calibration rows."""
-    scored = bundle.score(rows.drop(LABEL), ["series_id", "valid_at"]).join(
-        rows.select("series_id", "valid_at", LABEL), ["series_id", "valid_at"]
-    )
+    scored = with_label(bundle, rows, ["series_id", "valid_at"])
     cal = scored.select("series_id", F.col(LABEL).alias("actual_load_mw"),
                         F.col("q10").alias("q10_forecast_mw"), F.col("q90").alias("q90_forecast_mw"))
     return run_ops.conformal_adjustments(cal, coverage)
@@ -190,14 +172,12 @@ def calibrate(bundle: Bundle, rows: DataFrame, coverage: float = INTERVAL_COVERA
 
 def report_rows(bundle: Bundle, rows: DataFrame, adjustments: DataFrame | None) -> DataFrame:
     """Per split and model: rows, MAE, MAPE, pinball (unwidened), and interval coverage after widening."""
-    scored = bundle.score(rows.drop(LABEL), ["series_id", "valid_at", "split"]).join(
-        rows.select("series_id", "valid_at", LABEL), ["series_id", "valid_at"]
-    )
+    scored = with_label(bundle, rows, ["series_id", "valid_at", "split"])
     y = F.col(LABEL)
     long = scored.select(
         "series_id", "split", y.alias("y"), "q10", "q90",
         F.explode(F.array(*[F.struct(F.lit(n).alias("model"), F.col(n).alias("p"),
-                                     F.lit(MODEL_NAMES[n]).cast("double").alias("q")) for n in MODEL_NAMES])).alias("m"),
+                                     F.lit(QUANTILES[n]).cast("double").alias("q")) for n in QUANTILES])).alias("m"),
     ).select("series_id", "split", "y", "q10", "q90", "m.*")
     if adjustments is not None:
         long = long.join(adjustments.select("series_id", "adjustment"), "series_id", "left")
@@ -222,7 +202,7 @@ SERIES_REPORT = "series_id string, split string, model_version string, rows bigi
 def series_report(bundle: Bundle, rows: DataFrame, adjustments: DataFrame) -> DataFrame:
     """Per series and split: rows, errors of the unwidened forecasts, and coverage of the widened interval."""
     keys = ["series_id", "valid_at", "split"]
-    scored = bundle.score(rows.drop(LABEL), keys).join(rows.select(*keys, LABEL), keys)
+    scored = with_label(bundle, rows, keys)
     y = F.col(LABEL)
     # Compares distances, as bounds moved by the adjustment may miss an actual on them by rounding.
     inside = conformal_score(y, F.col("q10"), F.col("q90")) <= F.col("adjustment")
@@ -230,7 +210,7 @@ def series_report(bundle: Bundle, rows: DataFrame, adjustments: DataFrame) -> Da
         F.count("*").alias("rows"),
         mae(y, F.col("point")).alias("point_mae_mw"),
         mape(y, F.col("point")).alias("point_mape_percent"),
-        *[pinball(y, F.col(n), q).alias(f"{n}_pinball_loss") for n, q in MODEL_NAMES.items() if q is not None],
+        *[pinball(y, F.col(n), q).alias(f"{n}_pinball_loss") for n, q in QUANTILES.items() if q is not None],
         F.max("adjustment").alias("adjustment_mw"),
         F.avg(inside.cast("double")).alias("coverage"),
     )
@@ -247,7 +227,7 @@ def saved_rounds(versions: DataFrame) -> dict[str, int] | None:
 
     Counts that were saved under another feature or processing version don't count.
     """
-    counts = [F.coalesce(F.col(f"training_rounds.{name}"), F.lit(0)) for name in MODEL_NAMES]
+    counts = [F.coalesce(F.col(f"training_rounds.{name}"), F.lit(0)) for name in QUANTILES]
     whole = versions.where(F.least(*counts) > 0)
     for name, version in VERSIONS.items():
         saved_under = F.get_json_object("training_metrics", f"$.{name}")
@@ -269,20 +249,20 @@ def train_bundle(spark: SparkSession, sf_dir: str, kind: str, settings: BoostSet
     if kind == HISTORICAL:
         if split_violations(rows, rows.select("series_id").distinct(), definition).limit(1).count():
             raise ValueError("splits overlap, have gaps or are out of order")
-        models, report, _, vocab = select_models(spark, t, settings, definition, rows)
-        rounds = {r.model: r.rounds for r in report.collect()}
-        if not models:
-            return None, None, None, rounds, "no_training_rows"
+        selected = select_models(t, rows, settings)
+        if selected is None:
+            return None, None, None, {}, "no_training_rows"
+        rounds = selected.rounds
     else:
-        rounds, vocab = saved_rounds(registry(spark, sf_dir)), vocabulary(t)
+        rounds = saved_rounds(registry(spark, sf_dir))
         if rounds is None:
             return None, None, None, {}, "no_saved_rounds"
-    train = model_rows(rows, vocab, ["train", "val"])
+    train = of_split(rows, "train", "val")
     if train.limit(1).count() == 0:
         return None, None, None, rounds, "no_training_rows"
-    bundle = Bundle(fit_fixed(train, rounds, settings), vocab)
-    cal_rows = rows.where(F.col("split") == cal_split).drop("split")
-    adjustments = calibrate(bundle, cal_rows) if cal_rows.limit(1).count() else None
+    bundle = boost(train, None, vocabulary(t), settings, rounds=rounds)
+    cal_rows = of_split(rows, cal_split).drop("split")
+    adjustments = calibrate(bundle, cal_rows).checkpoint() if cal_rows.limit(1).count() else None
     return bundle, adjustments, rows, rounds, "trained"
 
 
@@ -349,33 +329,35 @@ def production_refit(spark: SparkSession, sf_dir: str, settings: BoostSettings =
     return save_and_register(spark, sf_dir, PRODUCTION, bundle, adj, rows, rounds)
 
 
-def calibrate_model_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Frozen per-series adjustments of a freshly trained historical bundle."""
+ADJUSTMENTS = "series_id string, n bigint, adjustment double, coverage_before double, coverage_after double"
+
+
+def calibrate_model_intervals(spark: SparkSession, sf_dir: str, settings: BoostSettings = BoostSettings()) -> DataFrame:
+    """Frozen per-series adjustments of the newest historical bundle; trains one if there is none."""
     spark = prepare(spark)
-    bundle, adj, _, _, _ = train_bundle(spark, sf_dir, HISTORICAL)
-    if adj is None:
-        return spark.createDataFrame([], "series_id string, n bigint, adjustment double, coverage_before double, "
-                                         "coverage_after double")
-    return adj
+    _, _, adjustments = ready_bundle(spark, sf_dir, settings, HISTORICAL)
+    return spark.createDataFrame([], ADJUSTMENTS) if adjustments is None else adjustments
 
 
 def evaluation_report(spark: SparkSession, sf_dir: str, settings: BoostSettings = BoostSettings(),
                       definition: SplitDefinition = DEFAULT_SPLITS) -> DataFrame:
-    """Per split and model accuracy of a freshly trained historical bundle."""
+    """Per split and model accuracy of the newest historical bundle; trains one if there is none."""
     spark = prepare(spark)
-    bundle, adj, rows, _, _ = train_bundle(spark, sf_dir, HISTORICAL, settings, definition)
+    _, bundle, adjustments = ready_bundle(spark, sf_dir, settings, HISTORICAL, definition)
     if bundle is None:
         return spark.createDataFrame([], "split string, model string, rows bigint, mae_mw double, "
                                          "mape_percent double, pinball_loss double, interval_coverage double")
-    return report_rows(bundle, rows, adj)
+    return report_rows(bundle, gated_rows(_tables(spark, sf_dir), definition, whole=True).checkpoint(), adjustments)
 
 
 # ---------------------------------------------------------------- scoring
 
 
-def newest_loadable(spark: SparkSession, sf_dir: str):
-    """The newest registered bundle trained here, with its adjustments; None when there is none."""
+def newest_loadable(spark: SparkSession, sf_dir: str, kind: str | None = None):
+    """The newest registered bundle trained here, of one kind if given, with its adjustments; None when there is none."""
     reg = registry(spark, sf_dir).where(F.col("artifact_uri").startswith(models_root(spark, sf_dir)))
+    if kind is not None:
+        reg = reg.where(F.get_json_object("training_metrics", "$.kind") == kind)
     top = reg.agg(F.max_by(F.struct("model_version", "artifact_uri"), F.struct("trained_at", "model_version"))
                   .alias("m")).first()["m"]
     if top is None:
@@ -386,6 +368,19 @@ def newest_loadable(spark: SparkSession, sf_dir: str):
     return top["model_version"], bundle, adj
 
 
+def ready_bundle(spark: SparkSession, sf_dir: str, settings: BoostSettings = BoostSettings(), kind: str | None = None,
+                 definition: SplitDefinition = DEFAULT_SPLITS):
+    """The newest loadable bundle; where there is none, historical training makes and registers the first.
+
+    (None, None, None) if the tables have no rows to train on.
+    """
+    found = newest_loadable(spark, sf_dir, kind)
+    if found[1] is None:
+        historical_training(spark, sf_dir, settings, definition)
+        found = newest_loadable(spark, sf_dir, kind)
+    return found
+
+
 def scoring_inputs(t: Tables, requests: DataFrame) -> DataFrame:
     """Forecast-day features of requests whose history is complete and whose inputs are all present."""
     hourly = hourly_op(t.load_readings)
@@ -404,7 +399,7 @@ def batch_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _tables(spark, sf_dir)
     schema = "series_id string, valid_at timestamp, point_forecast_mw double, q10_forecast_mw double, " \
              "q50_forecast_mw double, q90_forecast_mw double"
-    _, bundle, _ = newest_loadable(spark, sf_dir)
+    _, bundle, _ = ready_bundle(spark, sf_dir)
     if bundle is None:
         return spark.createDataFrame([], schema)
     gate = history_completeness_gate(spark, sf_dir).where(F.col("status") == "complete")
@@ -415,8 +410,8 @@ def batch_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
                          F.col("q90").alias("q90_forecast_mw"))
 
 
-def daily_forecast(spark: SparkSession, sf_dir: str, forecast_date=dt.date(2026, 11, 15),
-                   issued_at="2026-11-14T06:00:00Z", store_name: str = "daily_forecast") -> DataFrame:
+def daily_forecast(spark: SparkSession, sf_dir: str, forecast_date=dt.date(2026, 10, 25),
+                   issued_at="2026-10-24T06:00:00Z", store_name: str = "daily_forecast") -> DataFrame:
     """Gate history, build features, score with the newest bundle, widen, and store the run.
 
     Only series that get a forecast get a run. Both go to the named store, where they can be reconciled.
@@ -427,7 +422,7 @@ def daily_forecast(spark: SparkSession, sf_dir: str, forecast_date=dt.date(2026,
     t = _tables(spark, sf_dir)
     schema = "series_id string, run_id string, valid_at timestamp, point_forecast_mw double, " \
              "q10_forecast_mw double, q50_forecast_mw double, q90_forecast_mw double"
-    version, bundle, adj = newest_loadable(spark, sf_dir)
+    version, bundle, adj = ready_bundle(spark, sf_dir)
     if bundle is None:
         return spark.createDataFrame([], schema)
     requests = t.series_catalog.select("series_id", F.lit(forecast_date).cast("date").alias("forecast_date"))
