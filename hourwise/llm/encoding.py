@@ -7,59 +7,49 @@ of texts is encoded once, and kept for later slices. Texts where a space touches
 other white space don't split that way and are encoded whole. The ids are the
 same as those of encoding every whole text.
 
-The parts go to the `tokenizers` library, or to `tiktoken` where the file is plain
-byte-level BPE whose merges are numbered in order: there both give the same ids,
-and the latter takes a third of the time.
+Where the file is plain byte-level BPE whose merges are numbered in order, the parts go to
+`tiktoken`, which takes a third of the time of the `tokenizers` library. Where the file drops all but words, texts are
+normalised and split here and the words merged on arrays. Other files, and texts that hold control
+strings or characters too new for Python, go to the `tokenizers` library as they are. The ids are the same each way.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import struct
+import sys
+import unicodedata
 from collections.abc import Callable, Iterator
+from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
+from hourwise.llm.byte_pairs import Merges, byte_letters, byte_level_split, distinct_bytes, merge_parts, word_split
+
 # Characters with the Unicode property White_Space.
 SPACES = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 SPACE_BESIDE_SPACE = f" [{SPACES}]|[{SPACES}] "
 
 # Texts are worked on in slices of about this many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 # Distinct parts whose ids a task keeps, and how many new ones the tokenizer gets at once.
 KNOWN_PARTS = 300_000
 PARTS_AT_ONCE = 20_000
+# Words that are merged together.
+WORDS_AT_ONCE = 200_000
 
 
-# How byte-level BPE splits a text before merging.
-BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def byte_letters() -> dict[str, int]:
-    """The letter by which a vocabulary file writes each byte: itself if printable, else one from 256 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in printable]
-    return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
-
-
-def _byte_level(path: str) -> Callable[[str], list[int]] | None:
+def _byte_level(spec: dict) -> Callable[[str], list[int]] | None:
     """Encoding by ranks, where a tokenizer file allows for it."""
-    with open(path, encoding="utf-8") as file:
-        spec = json.load(file)
-    model, split = spec["model"], spec["pre_tokenizer"] or {}
-    plain = (
-        model["type"] == "BPE"
-        and split.get("type") == "ByteLevel"
-        and split.get("use_regex")
-        and not split.get("add_prefix_space")
-        and not spec["normalizer"]
-        and not any(model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
-    )
-    if not plain:
+    model, split = spec["model"], byte_level_split(spec)
+    if split is None or model["type"] != "BPE" or any(model.get(key) for key in ("dropout", "continuing_subword_prefix", "ignore_merges")):
         return None
     merged = [pair if isinstance(pair, str) else " ".join(pair) for pair in model["merges"]]
     numbers = [model["vocab"].get(pair.replace(" ", "")) for pair in merged]
@@ -68,7 +58,7 @@ def _byte_level(path: str) -> Callable[[str], list[int]] | None:
     special = {token["content"] for token in spec["added_tokens"]}
     byte_of = byte_letters()
     ranks = {bytes(map(byte_of.__getitem__, token)): rank for token, rank in model["vocab"].items() if token not in special}
-    return tiktoken.Encoding("by-rank", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return tiktoken.Encoding("by-rank", pat_str=split, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -82,21 +72,46 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
         start = stop
 
 
+@cache
+def _unassigned() -> re.Pattern:
+    """Characters that Python's Unicode tables don't know. Newer tables may call them letters, so splits can differ."""
+    known = np.array([unicodedata.category(chr(code)) != "Cn" for code in range(sys.maxunicode + 1)])
+    edges = np.flatnonzero(np.diff(known, prepend=True, append=True))
+    return re.compile("[" + "".join(f"{chr(a)}-{chr(b - 1)}" for a, b in zip(edges[::2], edges[1::2])) + "]")
+
+
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length says, one run after the other."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
 class Encoder:
-    """Encodes columns of texts; control strings inside a text are ordinary text."""
+    """Encodes columns of texts as the tokenizer's plain call does.
 
-    def __init__(self, path: str):
+    A control string inside a text becomes its own id; with `ordinary` it is text like any other.
+    """
+
+    def __init__(self, path: str, ordinary: bool = False):
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._by_rank = _byte_level(path)
+        self._tokenizer.encode_special_tokens = ordinary
+        self._control = [] if ordinary else [token["content"] for token in spec["added_tokens"]]
+        self._by_rank = _byte_level(spec)
+        words = word_split(spec)
+        self._words = regex.compile(words) if words else None
+        self._merges = Merges(path) if words else None
         self._known: dict[str, bytes] = {}
 
     @property
     def vocabulary(self) -> int:
         return self._tokenizer.get_vocab_size(with_added_tokens=True)
 
-    def _whole(self, text: str) -> np.ndarray:
-        return np.array(self._encode_parts([text])[0], np.uint32)
+    def _whole(self, text: str, control: bool) -> np.ndarray:
+        if control or not self._by_rank:
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(self._by_rank(text), np.uint32)
 
     def _encode_parts(self, parts: list[str]) -> list[list[int]]:
         if self._by_rank:
@@ -119,10 +134,57 @@ class Encoder:
         """Ids of each text in order, as unsigned 32-bit integers; null counts as empty."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         for some in text_slices(texts):
-            yield from self._encode_slice(some)
-
-    def _encode_slice(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        apart = pc.match_substring_regex(texts, SPACE_BESIDE_SPACE).to_numpy(zero_copy_only=False)
+            control = np.zeros(len(some), bool)
+            for string in self._control:
+                control |= pc.match_substring(some, string).to_numpy(zero_copy_only=False)
+            yield from self._encode_words(some, control) if self._words else self._encode_slice(some, control)
+
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, and how many each has."""
+        index, data, sizes = distinct_bytes(words)
+        lengths, found = np.zeros(len(sizes), np.int64), []
+        for done, left, symbols in merge_parts(self._merges, data, sizes):
+            lengths[done] = left
+            found.append((done, left, symbols))
+        starts = np.cumsum(lengths) - lengths
+        flat = np.zeros(lengths.sum(), np.uint32)
+        for done, left, symbols in found:
+            flat[_runs(starts[done], left)] = symbols
+        return flat[_runs(starts[index], lengths[index])], lengths[index]
+
+    def _encode_words(self, texts: pa.Array, control: np.ndarray) -> Iterator[np.ndarray]:
+        found: list[list[np.ndarray]] = [[np.empty(0, np.uint32)] for _ in range(len(texts))]
+        words: list[str] = []
+        spans: list[tuple[int, int]] = []
+
+        def settle() -> None:
+            ids, lengths = self._word_ids(words)
+            bounds = np.concatenate(([0], np.cumsum(lengths)))
+            start = 0
+            for i, count in spans:
+                found[i].append(ids[bounds[start] : bounds[start + count]])
+                start += count
+            words.clear()
+            spans.clear()
+
+        for i, text in enumerate(texts.to_pylist()):
+            # Unassigned characters aren't printable, which is quicker to see.
+            plain = text.isascii() or "".join(text.split()).isprintable() or not _unassigned().search(text)
+            if control[i] or not plain:
+                found[i].append(self._whole(text, True))
+                continue
+            # Lower case letter by letter, as the tokenizer has it: a sigma that ends a word isn't special.
+            matches = self._words.finditer(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+            while some := [match.group() for match in islice(matches, WORDS_AT_ONCE)]:
+                words += some
+                spans.append((i, len(some)))
+                if len(words) >= WORDS_AT_ONCE:
+                    settle()
+        settle()
+        yield from map(np.concatenate, found)
+
+    def _encode_slice(self, texts: pa.Array, control: np.ndarray) -> Iterator[np.ndarray]:
+        apart = control | pc.match_substring_regex(texts, SPACE_BESIDE_SPACE).to_numpy(zero_copy_only=False)
         split = pc.split_pattern(pc.if_else(pa.array(apart), "", texts), " ")
         offsets = split.offsets.to_numpy()
         firsts = offsets[:-1]
@@ -136,9 +198,7 @@ class Encoder:
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         begins = np.cumsum(lengths) - lengths
         flat = np.frombuffer(b"".join(ids), np.uint32)
-        long = lengths[index]
-        ends = np.cumsum(long)
-        found = flat[np.repeat(begins[index] - (ends - long), long) + np.arange(ends[-1] if len(ends) else 0)]
-        bounds = np.concatenate(([0], ends))[offsets - offsets[0]]
+        found = flat[_runs(begins[index], lengths[index])]
+        bounds = np.concatenate(([0], np.cumsum(lengths[index])))[offsets - offsets[0]]
         for i, whole in enumerate(apart):
-            yield self._whole(texts[i].as_py()) if whole else found[bounds[i] : bounds[i + 1]]
+            yield self._whole(texts[i].as_py(), control[i]) if whole else found[bounds[i] : bounds[i + 1]]

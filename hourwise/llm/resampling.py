@@ -210,13 +210,10 @@ def resample(
     weighed = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         weigh, "doc_id long, words long, n_features long, weight long"
     )
-    scored = weighed.select(
-        "doc_id",
-        "n_features",
-        "weight",
-        (F.col("weight") + gumbel_noise(F.col("doc_id"), seed)).alias("score"),
-        (F.col("words") >= least_words).alias("_open"),
-    )
+    score = (F.col("weight") + gumbel_noise(F.col("doc_id"), seed)).alias("score")
+    opened = (F.col("words") >= least_words).alias("_open")
+    # Written first, as finding the ranges for ranking reads it as well.
+    scored = stored(weighed.select("doc_id", "n_features", "weight", score, opened), "weighed")
     places = ranked(scored, [F.desc("_open"), F.desc("score"), F.asc("doc_id"), F.asc("weight"), F.asc("n_features")])
     drawn = percent * places.where("_open").count() // 100
     rank = F.when(F.col("_open") & (F.col("place") <= drawn), F.col("place"))

@@ -5,14 +5,10 @@ counted once. Their bytes lie in one ragged array. In every step each part
 merges its pair of lowest rank, wherever in the part it stands, and all parts do so
 at once; a part that has no pair left is done, and its symbols are its tokens. The
 ids themselves are never made.
-
-Merging all places of a pair in one step is the same as merging them one by one
-only if a merge never enables one of lower rank. `Merges` checks that of the file.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from itertools import islice
 
@@ -24,102 +20,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourwise.llm.encoding import BYTE_LEVEL_SPLIT, byte_letters, text_slices
+from hourwise.llm.byte_pairs import Merges, byte_level_split, distinct_bytes, merge_parts
+from hourwise.llm.encoding import text_slices
 
 # Parts merged together; a longer text is worked on in several such groups.
 PARTS_AT_ONCE = 200_000
-NO_PAIR = np.iinfo(np.int32).max
 # Texts taken out of a batch at once, in bytes.
 TEXT_BYTES = 4 << 20
 
 
-class Merges:
-    """Merge ranks of a byte-level BPE tokenizer file, and what each merge makes."""
-
-    def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        model, split = spec["model"], spec["pre_tokenizer"] or {}
-        options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges", "byte_fallback")
-        if model["type"] != "BPE" or split.get("type") != "ByteLevel" or not split.get("use_regex") or spec["normalizer"]:
-            raise ValueError(f"not a plain byte-level BPE tokenizer: {path}")
-        if split.get("add_prefix_space") or any(model.get(option) for option in options):
-            raise ValueError(f"the tokenizer has options that token counts don't cover: {path}")
-        ids = model["vocab"]
-        self.size = max(ids.values()) + 1
-        self.byte_ids = np.zeros(256, np.int32)
-        for letter, byte in byte_letters().items():
-            self.byte_ids[byte] = ids[letter]
-        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        left, right, made = (np.array([ids[part] for part in column], np.int64) for column in zip(*((a, b, a + b) for a, b in pairs)))
-        last = np.full(self.size, -1)
-        np.maximum.at(last, made, np.arange(len(made)))
-        if (np.maximum(last[left], last[right]) >= np.arange(len(made))).any():
-            raise ValueError(f"a merge comes before those that make its parts: {path}")
-        keys = left * self.size + right
-        order = np.argsort(keys)
-        self._keys, self._ranks = keys[order], order.astype(np.int32)
-        self.made = made.astype(np.int32)
-        # Control strings are cut out of a text before it is split; each is one token.
-        self.control = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
-        if any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in spec["added_tokens"]):
-            raise ValueError(f"control strings that take in what is beside them aren't covered: {path}")
-
-    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Rank of each pair of symbols, or `NO_PAIR`."""
-        wanted = left.astype(np.int64) * self.size + right
-        at = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
-        return np.where(self._keys[at] == wanted, self._ranks[at], NO_PAIR)
-
-
-def merged_lengths(merges: Merges, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """How many symbols are left of each part; `data` holds the parts' bytes end to end."""
-    result = lengths.astype(np.int64)
-    parts = np.flatnonzero(lengths > 1)
-    if not len(parts):
-        return result
-    symbols = merges.byte_ids[data[np.repeat(lengths > 1, lengths)]]
-    lengths = lengths[parts]
-    last = np.zeros(len(symbols), bool)  # a part's last symbol has no partner
-    last[np.cumsum(lengths) - 1] = True
-    ranks = np.full(len(symbols), NO_PAIR, np.int32)
-    ranks[:-1] = merges.ranks(symbols[:-1], symbols[1:])
-    ranks[last] = NO_PAIR
-    while True:
-        lowest = np.minimum.reduceat(ranks, np.cumsum(lengths) - lengths)
-        going = lowest != NO_PAIR
-        if not going.all():
-            result[parts[~going]] = lengths[~going]
-            stay = np.repeat(going, lengths)
-            symbols, ranks, last = symbols[stay], ranks[stay], last[stay]
-            parts, lengths, lowest = parts[going], lengths[going], lowest[going]
-            if not len(parts):
-                return result
-        merge = np.flatnonzero(ranks == np.repeat(lowest, lengths))
-        # In a row of equal symbols pairs overlap; every other one of them merges, from the left.
-        firsts = np.flatnonzero(np.diff(merge, prepend=-2) != 1)
-        in_row = np.arange(len(merge)) - np.repeat(firsts, np.diff(firsts, append=len(merge)))
-        merge = merge[in_row % 2 == 0]
-        symbols[merge] = merges.made[ranks[merge]]
-        last[merge] = last[merge + 1]
-        keep = np.ones(len(symbols), bool)
-        keep[merge + 1] = False
-        lengths = np.add.reduceat(keep, np.cumsum(lengths) - lengths, dtype=np.int64)
-        at = merge - np.arange(len(merge))  # where merged symbols are once their partners are gone
-        symbols, ranks, last = symbols[keep], ranks[keep], last[keep]
-        # Only pairs that a merged symbol is part of have a new rank.
-        ranks[at] = NO_PAIR
-        changed = np.concatenate((at, at[at > 0] - 1))
-        changed = changed[~last[changed]]
-        ranks[changed] = merges.ranks(symbols[changed], symbols[changed + 1])
-
-
 class TokenCounter:
     """Counts the tokens of texts."""
 
     def __init__(self, path: str):
         self._merges = Merges(path)
-        self._parts = regex.compile(BYTE_LEVEL_SPLIT)
+        split = byte_level_split(self._merges.spec)
+        if split is None:
+            raise ValueError(f"not a plain byte-level BPE tokenizer: {path}")
+        self._parts = regex.compile(split)
         control = self._merges.control
         self._control = regex.compile("|".join(map(regex.escape, control))) if control else None
 
@@ -132,12 +50,11 @@ class TokenCounter:
 
     def _merged(self, parts: list[str]) -> np.ndarray:
         """Tokens of each part, each distinct part worked out once."""
-        coded = pa.array(parts, pa.large_string()).dictionary_encode()
-        distinct = coded.dictionary
-        _, offsets, data = distinct.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[distinct.offset : distinct.offset + len(distinct) + 1]
-        found = merged_lengths(self._merges, np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], np.diff(bounds))
-        return found[coded.indices.to_numpy()]
+        index, data, sizes = distinct_bytes(parts)
+        found = np.zeros(len(sizes), np.int64)
+        for done, lengths, _ in merge_parts(self._merges, data, sizes):
+            found[done] = lengths
+        return found[index]
 
     def count(self, texts: list[str | None]) -> np.ndarray:
         """Number of tokens of each text; None has none."""

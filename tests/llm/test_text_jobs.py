@@ -54,12 +54,15 @@ def nothing(spark):
 
 
 def test_ids_are_those_of_whole_texts():
-    texts = [text for _, text in TEXTS] + ["  a  b\n\nc \t d", "a\x1cb \x1c c", "x y 　 z", "l'été 's\n", " x ", "<|endoftext|> a", "é ́a"]
+    texts = [text for _, text in TEXTS] + ["  a  b\n\nc \t d", "a\x1cb \x1c c", "x y 　 z", "l'été 's\n", " x ", "é ́a"]
+    texts += ["<|endoftext|> a", "a b<|endoftext|>  C <|startoftext|>x", "ΟΔΟΣ İI ΣΑΣ", "e\u0301 E\u0301 ﬁ 한국 12345 日本語", "=" * 300 + "ab" * 500]
+    texts += [f"a{chr(code)}b {chr(code)}{chr(code)}1" for code in [*range(0x2500), *range(0xA640, 0xAC00, 7), *range(0x10000, 0x1FFFF, 97)]]
     for path in (BYTES, WORDS):
-        plain = Tokenizer.from_file(path)
-        plain.encode_special_tokens = True
-        for text, ids in zip(texts, encoding.Encoder(path).encode(pa.array(texts)), strict=True):
-            assert ids.tolist() == plain.encode(text or "", add_special_tokens=False).ids
+        for ordinary in (False, True):
+            plain = Tokenizer.from_file(path)
+            plain.encode_special_tokens = ordinary
+            for text, ids in zip(texts, encoding.Encoder(path, ordinary).encode(pa.array(texts)), strict=True):
+                assert ids.tolist() == plain.encode(text or "", add_special_tokens=False).ids, text
 
 
 def test_near_duplicates_match_all_pairs(documents, nothing):
