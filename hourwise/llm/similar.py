@@ -12,7 +12,7 @@ threshold; a group is everything that links reach. The join is size-aware:
   central member of its lists; only sets that are not known to be in one group by then
   are paired. So a large group of copies doesn't make all pairs.
 
-Every link found is checked on whole sets.
+Pairs are sifted by small sketches that bound how much two sets can share. Every link is checked on whole sets.
 """
 
 from __future__ import annotations
@@ -29,10 +29,11 @@ from hourwise.llm.words import run_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = (3, 4)
-# Shingles that are ordered last for being common; each takes 8 bytes in every task.
+# Shingles that are ordered last for being common; each takes 9 bytes in every task.
 MOST_COMMON = 4_000_000
 # Sets of one neighbourhood that are compared together, and bytes of sets in one task's share.
 TOGETHER = 512
+SKETCH_NUMBERS = 16
 SHARE_BYTES = 16 << 20
 
 _PAIR_SALT = np.uint64(0xA0761D6478BD642F)
@@ -44,6 +45,15 @@ def shingles(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(run_hashes(hashes, min(words, len(hashes)))) if len(hashes) else hashes
 
 
+def sketch(elements: np.ndarray) -> np.ndarray:
+    """For each of 1024 classes of shingles, whether the set has an odd number of them, as 64-bit numbers.
+
+    Sets differ in at least as many shingles as their sketches do in bits.
+    """
+    odd = np.bincount((elements % np.uint64(64 * SKETCH_NUMBERS)).astype(np.int64), minlength=64 * SKETCH_NUMBERS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def set_number(elements: np.ndarray) -> int:
     """Stands for a set: equal sets have equal numbers."""
     return int(run_hashes(np.append(elements, np.uint64(len(elements))), len(elements) + 1).view(np.int64)[0])
@@ -71,17 +81,18 @@ def _survey(texts: DataFrame, words: int) -> DataFrame:
                     *batch.columns[:2],
                     pa.array([len(elements) for elements in sets], pa.int64()),
                     pa.array(numbers, pa.int64()),
+                    pa.array([sketch(elements) for elements in sets], pa.list_(pa.int64())),
                     pa.array([shared, *nothing], pa.list_(pa.int64())),
                     pa.array([often, *nothing], pa.list_(pa.int32())),
                 ],
-                ["doc_id", "text_key", "size", "node", "shared", "times"],
+                ["doc_id", "text_key", "size", "node", "sketch", "shared", "times"],
             )
 
-    return texts.mapInArrow(read, "doc_id long, text_key long, size long, node long, shared array<long>, times array<int>")
+    return texts.mapInArrow(read, "doc_id long, text_key long, size long, node long, sketch array<long>, shared array<long>, times array<int>")
 
 
-def common_shingles(survey: DataFrame, most: int) -> np.ndarray:
-    """The most common shingles, at most `most` of them, as sorted hashes."""
+def common_shingles(survey: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most common shingles, at most `most` of them: sorted hashes, and how common each is as a power of two."""
     counts = survey.where("shared is not null").select(F.explode(F.arrays_zip("shared", "times")).alias("one")).select("one.*")
     counts = stored(counts.groupBy("shared").agg(F.sum("times").alias("times")), "common-shingles")
     level, taken = 1 << 62, 0
@@ -90,8 +101,10 @@ def common_shingles(survey: DataFrame, most: int) -> np.ndarray:
         if taken > most:
             break
         level = 1 << row.level
-    common = counts.where(F.col("times") >= level).select("shared").toArrow()["shared"].to_numpy()
-    return np.sort(common.view(np.uint64))
+    common = counts.where(F.col("times") >= level).select("shared", F.floor(F.log2("times")).cast("byte").alias("level")).toArrow()
+    hashes, levels = common["shared"].to_numpy().view(np.uint64), common["level"].to_numpy()
+    order = np.argsort(hashes)
+    return hashes[order], levels[order]
 
 
 def small_boundary(sizes: dict[int, int], list_length: float, similarity: tuple[int, int]) -> int:
@@ -109,13 +122,21 @@ def small_boundary(sizes: dict[int, int], list_length: float, similarity: tuple[
     return boundary
 
 
-def _keys(elements: np.ndarray, common: np.ndarray, boundary: int, similarity: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+def in_order(elements: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """A set's shingles in the order that holds for all sets: rare ones first, then by how common they are."""
+    hashes, levels = common
+    if not len(hashes):
+        return elements
+    # Both are sorted, so a set is looked up in the common ones, not the other way round.
+    at = np.searchsorted(hashes, elements) % len(hashes)
+    return elements[np.argsort(np.where(hashes[at] == elements, levels[at], 0), kind="stable")]
+
+
+def _keys(elements: np.ndarray, common: tuple[np.ndarray, np.ndarray], boundary: int, similarity: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
     """What a set is joined on, and how many of its shingles come before each."""
     size = len(elements)
     first = size - least_overlap(size, similarity) + 1
-    # Both are sorted, so a set is looked up in the common ones, not the other way round.
-    last = common[np.searchsorted(common, elements) % len(common)] == elements if len(common) else np.zeros(size, bool)
-    ordered = np.concatenate([elements[~last], elements[last]])
+    ordered = in_order(elements, common)
     keys, places = [], []
     if size > boundary or least_overlap(boundary + 1, similarity) <= size:
         keys.append(ordered[:first])
@@ -129,7 +150,7 @@ def _keys(elements: np.ndarray, common: np.ndarray, boundary: int, similarity: t
     return np.concatenate(keys).view(np.int64), np.concatenate(places).astype(np.int32)
 
 
-def _postings(texts: DataFrame, common: np.ndarray, boundary: int, words: int, similarity: tuple[int, int]) -> DataFrame:
+def _postings(texts: DataFrame, common: tuple[np.ndarray, np.ndarray], boundary: int, words: int, similarity: tuple[int, int]) -> DataFrame:
     """`key` and `node` of all lists; `shape` has the key's place in the set and, in its lower half, the set's size."""
     sent = texts.sparkSession.sparkContext.broadcast(common)  # at most `MOST_COMMON` numbers
 
@@ -158,12 +179,43 @@ def _can_link(a: Column, b: Column, similarity: tuple[int, int]) -> Column:
     return F.least(a["size"] - a["place"], b["size"] - b["place"]) >= needed
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+def _elements(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """`node`, `home` and `elements` of every row of `wanted`, from one of the texts with that set."""
+
+    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 500):
+                some = batch.slice(i, 500)
+                sets = [shingles(text.as_py(), words) for text in some.column(2)]
+                right = pa.array([set_number(s) == node for s, node in zip(sets, some.column(0).to_pylist())], pa.bool_())
+                lists = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([some.column(0), some.column(1), lists], ["node", "home", "elements"]).filter(right)
+
+    named = texts.join(wanted.where("doc_id is not null").select("doc_id", "node", "home"), "doc_id").select("node", "home", "text")
+    # Sets whose rows all lack an id are found by their text.
+    without = texts.where("doc_id is null").dropDuplicates(["text_key"])
+    without = without.join(wanted.where("doc_id is null").select("text_key", "node", "home"), "text_key").select("node", "home", "text")
+    return named.unionByName(without).mapInArrow(elements, "node long, home long, elements array<long>")
+
+
+def _sift(pairs: DataFrame, members: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """Those of `pairs` (a, b) whose sizes and sketches still allow for a link."""
+    one, other = (members.select(F.col("node").alias(n), F.struct("size", "sketch").alias(f"of_{n}")) for n in "ab")
+    differ = [F.bit_count(F.col("of_a.sketch")[i].bitwiseXOR(F.col("of_b.sketch")[i])) for i in range(SKETCH_NUMBERS)]
+    share, whole = similarity
+    possible = (F.col("of_a.size") + F.col("of_b.size")) * (whole - share) >= sum(differ) * (whole + share)
+    return pairs.join(one, "a").join(other, "b").where(possible).select("a", "b")
+
+
+def _linked(pairs: DataFrame, members: DataFrame, texts: DataFrame, words: int, similarity: tuple[int, int]) -> DataFrame:
     """Those of `pairs` (a, b) that link, judged on whole sets.
 
-    `sets` has each node's `home`, the neighbourhood it belongs to. Pairs between parts of
+    `members` has each node's `home`, the neighbourhood it belongs to. Pairs between parts of
     two neighbourhoods are judged together, so a set travels once for many pairs.
     """
+    pairs = stored(_sift(pairs, members, similarity), "possible")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = stored(_elements(texts, members.join(nodes, "node"), words), "elements")
     crowds = sets.groupBy("home").agg(F.count("*").alias("crowd"), F.sum(F.size("elements")).alias("held"))
     placed = sets.select("node", "home").join(crowds, "home")
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("crowd") / TOGETHER))
@@ -222,7 +274,7 @@ def group_similar(documents: DataFrame, words: int = SHINGLE_WORDS, similarity:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     survey = stored(_survey(texts, words), "sets")
     common = common_shingles(survey, MOST_COMMON)
-    kinds = survey.where("node is not null").groupBy("node", "size").agg(F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"))
+    kinds = survey.where("node is not null").groupBy("node", "size").agg(F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"), F.first("sketch").alias("sketch"))
     sizes = {row.size: row["count"] for row in kinds.where("size <= 100").groupBy("size").count().collect()}
     boundary = small_boundary(sizes, 1.0, similarity)
 
@@ -245,24 +297,8 @@ def group_similar(documents: DataFrame, words: int = SHINGLE_WORDS, similarity:
     homes = votes.groupBy("node").agg(F.max_by("home", F.struct("count", "home")).alias("home"))
     homes = stored(met.select("node").distinct().join(homes, "node", "left").select("node", F.coalesce("home", "node").alias("home")), "homes")
 
-    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                some = batch.slice(i, 500)
-                sets = [shingles(text.as_py(), words) for text in some.column(2)]
-                right = pa.array([set_number(s) == node for s, node in zip(sets, some.column(0).to_pylist())], pa.bool_())
-                lists = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([some.column(0), some.column(1), lists], ["node", "home", "elements"]).filter(right)
-
-    wanted = homes.join(kinds, "node")
-    named = texts.join(wanted.where("doc_id is not null").select("doc_id", "node", "home"), "doc_id").select("node", "home", "text")
-    # Sets whose rows all lack an id are found by their text.
-    without = texts.where("doc_id is null").dropDuplicates(["text_key"])
-    without = without.join(wanted.where("doc_id is null").select("text_key", "node", "home"), "text_key").select("node", "home", "text")
-    sets = named.unionByName(without).mapInArrow(elements, "node long, home long, elements array<long>")
-    sets = stored(sets, "elements")
-
-    near = _linked(homes.where("node != home").select(F.col("node").alias("a"), F.col("home").alias("b")), sets, similarity)
+    members = stored(homes.join(kinds, "node"), "members")
+    near = _linked(homes.where("node != home").select(F.col("node").alias("a"), F.col("home").alias("b")), members, texts, words, similarity)
     near = stored(near, "near")
     known = components(near)
     labelled = met.join(known, "node", "left").withColumn("group", F.coalesce("group", "node"))
@@ -270,7 +306,7 @@ def group_similar(documents: DataFrame, words: int = SHINGLE_WORDS, similarity:
     apart = stored(apart.select("key", "node", "size", "place", "group"), "apart")
     a, b = (apart.select("key", F.struct("node", "size", "place", "group").alias(n)) for n in "ab")
     open_pairs = a.join(b, "key").where((F.col("a.node") < F.col("b.node")) & (F.col("a.group") != F.col("b.group")) & _can_link(F.col("a"), F.col("b"), similarity))
-    rest = _linked(open_pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), sets, similarity)
+    rest = _linked(open_pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), members, texts, words, similarity)
     groups = components(near.unionByName(rest))
 
     nodes = kinds.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
