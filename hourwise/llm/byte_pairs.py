@@ -16,6 +16,9 @@ import numpy as np
 import pyarrow as pa
 
 NO_PAIR = np.iinfo(np.int32).max
+SLOT_BITS = 19
+SHARED = -2
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 # How byte-level BPE splits a text before merging.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -70,17 +73,30 @@ class Merges:
         keys = left * self.size + right
         order = np.argsort(keys)
         self._keys, self._ranks = keys[order], order.astype(np.int32)
+        # Most pairs are answered by one look at a table; those that share a slot of it are searched for.
+        slots = self._slot(self._keys)
+        self._slot_keys, self._slot_ranks = np.full(1 << SLOT_BITS, -1), np.full(1 << SLOT_BITS, NO_PAIR, np.int32)
+        self._slot_keys[slots], self._slot_ranks[slots] = self._keys, self._ranks
+        self._slot_keys[np.flatnonzero(np.bincount(slots) > 1)] = SHARED
         self.made = made.astype(np.int32)
         # Control strings are cut out of a text before it is split; each is one token.
         self.control = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
         if any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in spec["added_tokens"]):
             raise ValueError(f"control strings that take in what is beside them aren't covered: {path}")
 
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * SPREAD >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair of symbols, or `NO_PAIR`."""
         wanted = left.astype(np.int64) * self.size + right
-        at = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
-        return np.where(self._keys[at] == wanted, self._ranks[at], NO_PAIR)
+        slots = self._slot(wanted)
+        there = self._slot_keys[slots]
+        found = np.where(there == wanted, self._slot_ranks[slots], NO_PAIR)
+        some = np.flatnonzero(there == SHARED)
+        at = np.minimum(np.searchsorted(self._keys, wanted[some]), len(self._keys) - 1)
+        found[some] = np.where(self._keys[at] == wanted[some], self._ranks[at], NO_PAIR)
+        return found
 
 
 def distinct_bytes(parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -42,8 +42,9 @@ SLICE_BYTES = 2 << 20
 # Distinct parts whose ids a task keeps, and how many new ones the tokenizer gets at once.
 KNOWN_PARTS = 300_000
 PARTS_AT_ONCE = 20_000
-# Words that are merged together.
-WORDS_AT_ONCE = 200_000
+# Where words are merged on arrays, larger slices repeat fewer of them.
+WORD_SLICE_BYTES = 4 << 20
+WORDS_AT_ONCE = 600_000
 
 
 def _byte_level(spec: dict) -> Callable[[str], list[int]] | None:
@@ -72,6 +73,16 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
         start = stop
 
 
+def found_parts(pattern: regex.Pattern, text: str, most: int) -> Iterator[list[str]]:
+    """All matches in a text, at most `most` at a time."""
+    if len(text) <= most:
+        yield pattern.findall(text)
+        return
+    matches = pattern.finditer(text)
+    while some := [match.group() for match in islice(matches, most)]:
+        yield some
+
+
 @cache
 def _unassigned() -> re.Pattern:
     """Characters that Python's Unicode tables don't know. Newer tables may call them letters, so splits can differ."""
@@ -133,7 +144,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of each text in order, as unsigned 32-bit integers; null counts as empty."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        for some in text_slices(texts):
+        for some in text_slices(texts, WORD_SLICE_BYTES if self._words else SLICE_BYTES):
             control = np.zeros(len(some), bool)
             for string in self._control:
                 control |= pc.match_substring(some, string).to_numpy(zero_copy_only=False)
@@ -174,8 +185,8 @@ class Encoder:
                 found[i].append(self._whole(text, True))
                 continue
             # Lower case letter by letter, as the tokenizer has it: a sigma that ends a word isn't special.
-            matches = self._words.finditer(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
-            while some := [match.group() for match in islice(matches, WORDS_AT_ONCE)]:
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+            for some in found_parts(self._words, text, WORDS_AT_ONCE):
                 words += some
                 spans.append((i, len(some)))
                 if len(words) >= WORDS_AT_ONCE:

@@ -10,7 +10,6 @@ ids themselves are never made.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourwise.llm.byte_pairs import Merges, byte_level_split, distinct_bytes, merge_parts
-from hourwise.llm.encoding import text_slices
+from hourwise.llm.encoding import found_parts, text_slices
 
 # Parts merged together; a longer text is worked on in several such groups.
 PARTS_AT_ONCE = 200_000
@@ -73,8 +72,7 @@ class TokenCounter:
             between, controls = self._stretches(text or "")
             totals[i] += controls
             for stretch in between:
-                found = (match.group() for match in self._parts.finditer(stretch))
-                while some := list(islice(found, PARTS_AT_ONCE)):
+                for some in found_parts(self._parts, stretch, PARTS_AT_ONCE):
                     waiting += some
                     owners.append(i)
                     sizes.append(len(some))
