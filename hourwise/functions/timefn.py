@@ -47,11 +47,6 @@ def utc_offset_minutes(ts: Column | str, zone: str = ZONE) -> Column:
     return ((F.unix_micros(wall) - F.unix_micros(_col(ts))) / F.lit(60_000_000)).cast("int")
 
 
-def clock_to_instant(clock: Column | str, zone: str = ZONE) -> Column:
-    """UTC instant of a local label; labels skipped in spring move forward."""
-    return F.convert_timezone(F.lit(zone), F.lit("UTC"), _col(clock)).cast("timestamp")
-
-
 def label_existed(clock: Column | str, zone: str = ZONE) -> Column:
     """False only for local labels that never existed (the spring-forward hour)."""
     c = _col(clock)

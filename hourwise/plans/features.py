@@ -24,7 +24,8 @@ from hourwise.operators import calendar as cal_ops
 from hourwise.operators import features as feat_ops
 from hourwise.operators.hourly import hourly_load as hourly_op
 from hourwise.operators.sizing import broadcast_if_small
-from hourwise.session import prepare
+from hourwise.session import prepare, store_dir
+from hourwise.sources import intake
 from hourwise.sources import payloads as payload_ops
 from hourwise.sources.tables import Tables
 
@@ -80,8 +81,16 @@ def weather_payload_errors(spark: SparkSession, sf_dir: str, lead=DEFAULT_WEATHE
 
 
 def ingest_weather(spark: SparkSession, sf_dir: str, lead=DEFAULT_WEATHER_LEAD, start=None, end=None) -> DataFrame:
-    """Raw hourly weather store from the fixed-lead fields, newest fetch winning."""
-    return weather_store_of(_tables(spark, sf_dir), lead, start, end)
+    """Raw hourly weather store from the fixed-lead fields, newest fetch winning.
+
+    Payloads that break a rule go to the quarantine beside the store.
+    """
+    t, root = _tables(spark, sf_dir), store_dir(spark, sf_dir, "ingest_weather")
+    rows = weather_store_of(t, lead, start, end)
+    path = f"{root}/raw_weather/lead-{lead}_{start}_{end}".replace(":", "").replace(" ", "T")
+    rows.write.mode("overwrite").parquet(path)
+    intake.refuse_payloads(t.weather_payloads, lead, root, f"lead-{lead}")
+    return t.spark.read.schema(rows.schema).parquet(path)
 
 
 def weather_join(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourwise.config import INTERVAL_COVERAGE
-from hourwise.functions.numeric import finite_or_null
+from hourwise.functions.numeric import finite_or_null, is_finite
 from hourwise.functions.scoring import mae, mape
 from hourwise.functions.timefn import hour_sequence, lit_date, local_date, one_hour
 from hourwise.operators import runs as run_ops
@@ -193,14 +193,15 @@ def calibrated_intervals(spark: SparkSession, sf_dir: str, cal_start=CAL_START,
 
 def operator_hourly(rival: DataFrame) -> DataFrame:
     """Hourly mean of the operator's newest published quarter-hour values, per series."""
-    value = finite_or_null(F.col("forecast_mw"))
+    # Compared as published: a missing value and one that isn't a number differ.
+    value = F.col("forecast_mw")
     present = value.isNotNull().cast("int")
     newest = rival.groupBy("series_id", "valid_at").agg(
         F.max(F.struct(F.unix_micros("published_at").alias("f"), present.alias("p"), value.alias("v"))).alias("hi"),
         F.min(F.struct((-F.unix_micros("published_at")).alias("f"), present.alias("p"), value.alias("v"))).alias("lo"),
     )
     conflict = (F.col("hi.p") != F.col("lo.p")) | F.coalesce(F.col("hi.v") != F.col("lo.v"), F.lit(False))
-    flagged = newest.select("series_id", "valid_at", F.col("hi.v").alias("forecast_mw"), conflict.alias("conflict"))
+    flagged = newest.select("series_id", "valid_at", finite_or_null(F.col("hi.v")).alias("forecast_mw"), conflict.alias("conflict"))
     bad = flagged.where("conflict").select("series_id").distinct()
     kept = flagged.join(bad, on="series_id", how="left_anti")
     hours = kept.groupBy("series_id", F.date_trunc("hour", "valid_at").alias("valid_at")).agg(
@@ -251,6 +252,33 @@ def operator_comparison(spark: SparkSession, sf_dir: str, start=dt.date(2026, 7,
     )
 
 
+def rival_intervals(quantiles: DataFrame, hourly: DataFrame, start=None, end=None) -> DataFrame:
+    """Coverage and mean width of the operator's newest published q10 to q90 interval, per series.
+
+    A series with an instant whose newest rows disagree in any quantile gives no row. `start` and `end` bound the local date.
+    """
+    levels = ["q10_mw", "q50_mw", "q90_mw"]
+    published = quantiles.groupBy("series_id", "valid_at", *levels).agg(F.max("published_at").alias("at"))
+    newest = Window.partitionBy("series_id", "valid_at").orderBy(F.desc("at"))
+    last = published.withColumn("place", F.rank().over(newest)).where("place = 1")
+    disputed = last.groupBy("series_id", "valid_at").count().where("count > 1").select("series_id").distinct()
+    kept = run_ops.in_date_window(last.withColumn("local_date", local_date("valid_at")), "local_date", start, end)
+    actual = hourly.select("series_id", F.col("observed_at").alias("valid_at"), F.col("actual_load_mw").alias("y"))
+    lo, hi = F.col("q10_mw"), F.col("q90_mw")
+    rows = kept.join(disputed, "series_id", "left_anti").join(actual, ["series_id", "valid_at"]).where(
+        F.col("y").isNotNull() & is_finite(lo) & is_finite(hi)
+    )
+    return rows.groupBy("series_id").agg(
+        F.count("*").alias("rows"), F.avg(F.col("y").between(lo, hi).cast("double")).alias("coverage"), F.avg(hi - lo).alias("mean_width_mw")
+    )
+
+
+def operator_rival_intervals(spark: SparkSession, sf_dir: str, start=None, end=None) -> DataFrame:
+    """How often the actual load falls inside the grid operator's published interval, and how wide that is."""
+    t = _tables(spark, sf_dir)
+    return rival_intervals(t.operator_quantiles, hourly_op(t.load_readings), start, end)
+
+
 # ------------------------------------------------------------------ dashboard
 
 

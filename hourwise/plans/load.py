@@ -8,6 +8,7 @@ DataFrame; nothing is collected.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ from hourwise.operators import clock as clock_ops
 from hourwise.operators.features import history_slice, requests_of, warmup_days as warmup_op
 from hourwise.operators.hourly import hourly_load as hourly_op
 from hourwise.operators.readings import as_of, conflicts_report, in_window, latest_revisions, raw_store
-from hourwise.session import prepare
+from hourwise.session import prepare, store_dir
+from hourwise.sources import intake
 from hourwise.sources.tables import Tables, read_landed
 
 LAG_1D, LAG_7D, MEAN_24 = LOAD_FEATURES
@@ -59,11 +61,15 @@ def ingest_load_readings(spark: SparkSession, sf_dir: str, start=None, end=None,
     """Raw store of landed readings: newest revision per instant, bad rows quarantined.
 
     By default the readings are the folder's `load_readings` table; `path` and
-    `fmt` read landed exports instead (Parquet, CSV or JSON lines).
+    `fmt` read landed exports instead (Parquet, CSV or JSON lines). `hourwise.sources.intake`
+    says what the store and the quarantine beside it hold.
     """
     landed = _tables(spark, sf_dir).load_readings if path is None else read_landed(prepare(spark), path,
                                                                                   "load_readings", fmt)
-    return raw_store(landed, start, end)
+    name = hashlib.sha1(repr((path, str(start), str(end))).encode()).hexdigest()[:12]
+    root = store_dir(spark, sf_dir, f"ingest_load_readings/{name}")
+    intake.take_in_readings(in_window(landed, start, end), root, "landed")
+    return intake.raw_load(spark, root)
 
 
 def raw_load_as_of(spark: SparkSession, sf_dir: str, as_of_time="2026-10-01T00:00:00Z") -> DataFrame:
@@ -155,14 +161,17 @@ def incomplete_days(spark: SparkSession, sf_dir: str, start_date=dt.date(2025, 9
 def history_completeness_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Check each request's seven history days; name the reload window and days still missing."""
     t = _tables(spark, sf_dir)
-    h = hourly_op(t.load_readings)
-    req = requests_of(t.forecast_runs)
-    days = req.select(
+    return history_gate(hourly_op(t.load_readings), requests_of(t.forecast_runs))
+
+
+def history_gate(hourly_df: DataFrame, requests: DataFrame) -> DataFrame:
+    """Completeness of the history days of each request (series_id, forecast_date)."""
+    days = requests.select(
         "series_id",
         "forecast_date",
         F.explode(date_sequence(F.date_sub("forecast_date", LOOKBACK_DAYS), F.col("forecast_date"))).alias("local_date"),
     )
-    checked = _missing_by_day(h, days)
+    checked = _missing_by_day(hourly_df, days)
     gate = checked.groupBy("series_id", "forecast_date").agg(
         F.array_sort(F.collect_list(F.when(F.col("missing_hours") > 0, F.col("local_date")))).alias("missing")
     )

@@ -13,8 +13,6 @@ reconciled, and a reconciled run is no longer pending. By default each job has i
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -315,15 +313,13 @@ def reconcile_oldest_pending(spark: SparkSession, sf_dir: str, today=TODAY, mode
 # ------------------------------------------------------------------ runs
 
 
-def run_uuid(*parts) -> str:
-    """Deterministic run id from the natural key, formatted as a UUID."""
-    digest = hashlib.sha256("|".join(map(str, parts)).encode()).hexdigest()
-    return str(uuid.UUID(digest[:32]))
-
-
 def new_run_id(series: F.Column, model_version: str, forecast_date, issued_at) -> F.Column:
-    """UUID-formatted id from sha2 of (series, model, date, issue time), computed per row."""
-    h = F.sha2(F.concat_ws("|", series, F.lit(model_version), F.lit(str(forecast_date)), F.lit(str(issued_at))), 256)
+    """UUID-formatted id from sha2 of (series, model, date, issue time), computed per row.
+
+    Date and issue time are values or columns.
+    """
+    date, issued = (x.cast("string") if isinstance(x, F.Column) else F.lit(str(x)) for x in (forecast_date, issued_at))
+    h = F.sha2(F.concat_ws("|", series, F.lit(model_version), date, issued), 256)
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourwise.config import (
+    DEFAULT_WEATHER_LEAD,
     DEFAULT_SPLITS,
     FEATURE_VERSION,
     INTERVAL_COVERAGE,
@@ -36,7 +37,7 @@ from hourwise.operators import features as feat_ops
 from hourwise.operators import runs as run_ops
 from hourwise.operators.hourly import hourly_load as hourly_op
 from hourwise.plans.features import assign_splits, input_gate, labeled_frame, split_violations, weather_store_of
-from hourwise.plans.load import history_completeness_gate
+from hourwise.plans.load import history_completeness_gate, history_gate
 from hourwise.session import prepare, store_dir
 from hourwise.sources import store
 from hourwise.sources.tables import MODEL_VERSIONS, Tables, table_path
@@ -410,6 +411,15 @@ def batch_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
                          F.col("q90").alias("q90_forecast_mw"))
 
 
+def widened(scored: DataFrame, adjustments: DataFrame, keys: list[str]) -> DataFrame:
+    """Scored rows as stored forecasts: the outer quantiles moved apart by the series' frozen adjustment, if it has one."""
+    by = F.coalesce("adjustment", F.lit(0.0))
+    return scored.join(adjustments.select("series_id", "adjustment"), "series_id", "left").select(
+        *keys, F.col("point").alias("point_forecast_mw"), (F.col("q10") - by).alias("q10_forecast_mw"),
+        F.col("q50").alias("q50_forecast_mw"), (F.col("q90") + by).alias("q90_forecast_mw"),
+    )
+
+
 def daily_forecast(spark: SparkSession, sf_dir: str, forecast_date=dt.date(2026, 10, 25),
                    issued_at="2026-10-24T06:00:00Z", store_name: str = "daily_forecast") -> DataFrame:
     """Gate history, build features, score with the newest bundle, widen, and store the run.
@@ -427,7 +437,7 @@ def daily_forecast(spark: SparkSession, sf_dir: str, forecast_date=dt.date(2026,
         return spark.createDataFrame([], schema)
     requests = t.series_catalog.select("series_id", F.lit(forecast_date).cast("date").alias("forecast_date"))
     # Series whose seven history days are incomplete get no forecast.
-    gate = history_gate_for(t, requests).where(F.col("status") == "complete").select("series_id", "forecast_date")
+    gate = history_gate(hourly_op(t.load_readings), requests).where(F.col("status") == "complete").select("series_id", "forecast_date")
     rows = scoring_inputs(t, gate).checkpoint()
     # Live features are stored without the label, under their own version.
     from hourwise.plans.tables import FEATURE_TABLE, upsert_values, warehouse, _values_store
@@ -441,37 +451,11 @@ def daily_forecast(spark: SparkSession, sf_dir: str, forecast_date=dt.date(2026,
     scored = bundle.score(rows.select("series_id", "valid_at", *INPUT_ORDER), ["series_id", "valid_at"])
     if adj is None:
         adj = spark.createDataFrame([], "series_id string, adjustment double")
-    widened = scored.join(adj.select("series_id", "adjustment"), "series_id", "left").select(
-        "series_id", "valid_at", F.col("point").alias("point_forecast_mw"),
-        (F.col("q10") - F.coalesce("adjustment", F.lit(0.0))).alias("q10_forecast_mw"),
-        F.col("q50").alias("q50_forecast_mw"),
-        (F.col("q90") + F.coalesce("adjustment", F.lit(0.0))).alias("q90_forecast_mw"),
-    )
+    widened_rows = widened(scored, adj, ["series_id", "valid_at"])
     runs = get_or_create_runs(spark, sf_dir, forecast_date, version, issued_at, rows.select("series_id"), store_name)
-    out = widened.join(runs.select("series_id", "run_id"), "series_id").select(
+    out = widened_rows.join(runs.select("series_id", "run_id"), "series_id").select(
         "series_id", "run_id", "valid_at", "point_forecast_mw", "q10_forecast_mw", "q50_forecast_mw", "q90_forecast_mw"
     ).checkpoint()
     upsert_values(spark, _values_store(spark, sf_dir, store_name), out.drop("series_id"),
                   f"forecast-{store.content_key(out, 'run_id', 'valid_at')}")
     return out
-
-
-def history_gate_for(t: Tables, requests: DataFrame) -> DataFrame:
-    """History completeness of arbitrary requests (series_id, forecast_date)."""
-    from hourwise.config import LOOKBACK_DAYS
-    from hourwise.functions.timefn import date_sequence, local_date, real_hours_in_day
-
-    hourly = hourly_op(t.load_readings)
-    days = requests.select(
-        "series_id", "forecast_date",
-        F.explode(date_sequence(F.date_sub("forecast_date", LOOKBACK_DAYS), F.col("forecast_date"))).alias("local_date"),
-    )
-    present = hourly.groupBy("series_id", local_date("observed_at").alias("local_date")).agg(
-        F.count("actual_load_mw").alias("present")
-    )
-    checked = days.join(present, ["series_id", "local_date"], "left").withColumn(
-        "missing", real_hours_in_day(F.col("local_date")) - F.coalesce("present", F.lit(0))
-    )
-    return checked.groupBy("series_id", "forecast_date").agg(
-        F.when(F.max("missing") > 0, F.lit("incomplete")).otherwise(F.lit("complete")).alias("status")
-    )

@@ -40,6 +40,17 @@ OPERATOR_FORECASTS = T.StructType(
     ]
 )
 
+OPERATOR_QUANTILES = T.StructType(
+    [
+        T.StructField("series_id", T.StringType()),
+        T.StructField("valid_at", T.TimestampType()),
+        T.StructField("q10_mw", T.DoubleType()),
+        T.StructField("q50_mw", T.DoubleType()),
+        T.StructField("q90_mw", T.DoubleType()),
+        T.StructField("published_at", T.TimestampType()),
+    ]
+)
+
 SERIES_CATALOG = T.StructType(
     [
         T.StructField("series_id", T.StringType()),
@@ -125,6 +136,7 @@ SCHEMAS = {
     "weather_payloads": WEATHER_PAYLOADS,
     "training_payloads": WEATHER_PAYLOADS,
     "operator_forecasts": OPERATOR_FORECASTS,
+    "operator_quantiles": OPERATOR_QUANTILES,
     "series_catalog": SERIES_CATALOG,
     "holiday_calendar": HOLIDAY_CALENDAR,
     "model_versions": MODEL_VERSIONS,
