@@ -30,9 +30,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that also stand elsewhere; the others' texts stay as they are."""
+    """Documents without the passages that also stand elsewhere; the others' texts stay as they are.
+
+    What is left of a text keeps its line breaks. Null and empty texts stay."""
     rows = docs.select("text", F.struct("*").alias("row"))
-    kept = repeats.remove_repeats(rows)
+    kept = repeats.remove_repeats(rows, own_space=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
     new = {"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.char_length("kept")).otherwise(F.col("row.n_chars")).cast("long")}
     return kept.select(*[new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns])

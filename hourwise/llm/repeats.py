@@ -18,6 +18,7 @@ row for each. Repeated windows are joined to the longest possible passages.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import compress
 
@@ -31,6 +32,7 @@ from hourwise.llm.words import run_hashes, word_hashes
 
 WINDOW = 35
 SEED = 5
+SPACED_WORD = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 ROWS_AT_ONCE = 50_000
 
 
@@ -121,8 +123,9 @@ def _covered(stretches: list[dict] | None, words: int, window: int) -> np.ndarra
     return np.cumsum(steps[:-1]) > 0
 
 
-def remove_repeats(documents: DataFrame, window: int = WINDOW, seed: int = SEED) -> DataFrame:
-    """Add `n_words`, `n_removed` and `kept`: the words outside repeated passages, joined by single spaces.
+def remove_repeats(documents: DataFrame, window: int = WINDOW, seed: int = SEED, own_space: bool = False) -> DataFrame:
+    """Add `n_words`, `n_removed` and `kept`: the words outside repeated passages, joined by single spaces,
+    or with `own_space` each followed by the white space that follows it in the text.
 
     Needs `text`; keeps every row and all columns, and replaces any named like the new ones. What is
     repeated is judged on the texts as given, in any row, the same one included: of two
@@ -133,11 +136,13 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, seed: int = SEED)
     def keep(texts: pa.Array, stretches: pa.Array) -> pa.Array:
         counts, removed, kept = [], [], []
         for text, found in zip(texts, stretches):
-            words = (text.as_py() or "").encode("utf-8", "surrogatepass").split()
+            data = (text.as_py() or "").encode("utf-8", "surrogatepass")
+            words = SPACED_WORD.findall(data) if own_space else data.split()
             covered = _covered(found.as_py(), len(words), window)
             counts.append(len(words))
             removed.append(int(covered.sum()))
-            kept.append(b" ".join(compress(words, ~covered) if removed[-1] else words))
+            rest = (b"" if own_space else b" ").join(compress(words, ~covered) if removed[-1] else words)
+            kept.append(rest.rstrip())
         texts_kept = pa.array(kept, pa.binary()).cast(pa.string())
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), texts_kept], ["n_words", "n_removed", "kept"])
 

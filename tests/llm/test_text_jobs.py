@@ -290,6 +290,21 @@ def test_page_text(spark):
     assert all(r.n_chars == len(r.text) for r in found.values())
 
 
+def test_elements_without_end_tags_take_nothing_else_along(spark):
+    """Made-up pages: HTML lets head, p, li and others end without a tag of their own."""
+    pages_of = {
+        "<html><head><title>t</title><meta charset=x><body><article><p>One<p>Two</article>": "One\n\nTwo",
+        "<article><ul><li class=ad>buy<li>One<li class=ad>buy <b>now</ul><p>Two</article>": "One\n\nTwo",
+        "<article><p class=notice>we use<div>One</div><p class=notice>more</article><p>after": "One",
+        "<article><li class=menu><ul><li>a<li>b</ul>c<li>One</article>": "One",
+        "<article><dl><dt class=promo>x<dd>One</dl><nav><p>x<div>y</nav>Two</article>": "One\n\nTwo",
+        "<article><table><tr><td class=ads>x<td>One<tr class=ads><td>y</table>Two</article>": "One\n\nTwo",
+    }
+    found = pages.extract_text(spark.createDataFrame(list(enumerate(pages_of)), "page_id long, html string").withColumn("url", F.lit("http://a.example/")))
+    assert {r.page_id: r.text for r in found.collect()} == dict(enumerate(pages_of.values()))
+    assert pages.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_suffix_array_orders_all_suffixes():
     numbers = np.random.default_rng(1).integers(0, 3, 200)
     assert pages.suffix_array(numbers).tolist() == sorted(range(200), key=lambda i: numbers[i:].tolist())
