@@ -52,7 +52,8 @@ class Merges:
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            self.spec = spec = json.load(file)
+            spec = json.load(file)
+        self.split = byte_level_split(spec)
         model = spec["model"]
         options = ("dropout", "continuing_subword_prefix", "ignore_merges", "byte_fallback")
         if model["type"] != "BPE" or any(model.get(option) for option in options):

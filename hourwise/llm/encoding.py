@@ -21,7 +21,7 @@ import struct
 import sys
 import unicodedata
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, cached_property
 from itertools import islice
 
 import numpy as np
@@ -40,7 +40,7 @@ SPACE_BESIDE_SPACE = f" [{SPACES}]|[{SPACES}] "
 # Texts are worked on in slices of about this many bytes; a longer text is a slice of its own.
 SLICE_BYTES = 2 << 20
 # Distinct parts whose ids a task keeps, and how many new ones the tokenizer gets at once.
-KNOWN_PARTS = 300_000
+KNOWN_PARTS = 100_000
 PARTS_AT_ONCE = 20_000
 # Where words are merged on arrays, larger slices repeat fewer of them.
 WORD_SLICE_BYTES = 4 << 20
@@ -106,8 +106,8 @@ class Encoder:
     def __init__(self, path: str, ordinary: bool = False):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = ordinary
+        self._path, self._ordinary = path, ordinary
+        self.vocabulary = 1 + max(*spec["model"]["vocab"].values(), *(token["id"] for token in spec["added_tokens"]), 0)
         self._control = [] if ordinary else [token["content"] for token in spec["added_tokens"]]
         self._by_rank = _byte_level(spec)
         words = word_split(spec)
@@ -115,9 +115,12 @@ class Encoder:
         self._merges = Merges(path) if words else None
         self._known: dict[str, bytes] = {}
 
-    @property
-    def vocabulary(self) -> int:
-        return self._tokenizer.get_vocab_size(with_added_tokens=True)
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        """The library's tokenizer, which few texts need."""
+        found = Tokenizer.from_file(self._path)
+        found.encode_special_tokens = self._ordinary
+        return found
 
     def _whole(self, text: str, control: bool) -> np.ndarray:
         if control or not self._by_rank:
@@ -149,6 +152,7 @@ class Encoder:
             for string in self._control:
                 control |= pc.match_substring(some, string).to_numpy(zero_copy_only=False)
             yield from self._encode_words(some, control) if self._words else self._encode_slice(some, control)
+            pa.default_memory_pool().release_unused()
 
     def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words, and how many each has."""

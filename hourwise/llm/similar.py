@@ -73,8 +73,12 @@ def _survey(texts: DataFrame, words: int) -> DataFrame:
             sets = [shingles(text.as_py(), words) for text in batch.column(2)]
             numbers = [set_number(elements) if len(elements) else None for elements in sets]
             own = {number: elements for number, elements in zip(numbers, sets) if number is not None}
-            found, times = np.unique(np.concatenate(list(own.values())), return_counts=True) if own else (np.empty(0, np.uint64), np.empty(0, int))
-            shared, often = found[times > 1].view(np.int64), times[times > 1].astype(np.int32)
+            together = np.concatenate([np.empty(0, np.uint64), *own.values()])
+            together.sort()
+            # Only shingles of several sets are looked at further; most are in one.
+            again, more = np.unique(together[1:][together[1:] == together[:-1]], return_counts=True)
+            shared, often = again.view(np.int64), (more + 1).astype(np.int32)
+            del own, together
             nothing = [None] * (len(sets) - 1)
             yield pa.RecordBatch.from_arrays(
                 [

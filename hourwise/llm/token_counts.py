@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourwise.llm.byte_pairs import Merges, byte_level_split, distinct_bytes, merge_parts
+from hourwise.llm.byte_pairs import Merges, distinct_bytes, merge_parts
 from hourwise.llm.encoding import found_parts, text_slices
 
 # Parts merged together; a longer text is worked on in several such groups.
@@ -33,10 +33,9 @@ class TokenCounter:
 
     def __init__(self, path: str):
         self._merges = Merges(path)
-        split = byte_level_split(self._merges.spec)
-        if split is None:
+        if self._merges.split is None:
             raise ValueError(f"not a plain byte-level BPE tokenizer: {path}")
-        self._parts = regex.compile(split)
+        self._parts = regex.compile(self._merges.split)
         control = self._merges.control
         self._control = regex.compile("|".join(map(regex.escape, control))) if control else None
 
