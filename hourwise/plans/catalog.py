@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hourwise.plans import features, forecasts, load, tables, training
+from hourwise.plans import features, forecasts, load, operation, recovery, tables, training
 
 JOBS = {
     "hourly_load": load.hourly_load,
@@ -72,6 +72,13 @@ JOBS = {
     "reconcile_oldest_pending": tables.reconcile_oldest_pending,
     "get_or_create_runs": tables.get_or_create_runs,
     "backfill_load": tables.backfill_load,
+    "backfill_weather": recovery.backfill_weather,
+    "quarantined_inputs": recovery.quarantined_inputs,
+    "history_catch_up": recovery.history_catch_up,
+    "forecast_readiness": operation.forecast_readiness,
+    "refresh_model_features": operation.refresh_model_features,
+    "operational_replay": operation.operational_replay,
+    "operator_rival_intervals": forecasts.operator_rival_intervals,
     "streaming_load_ingest": tables.streaming_load_ingest,
     "streaming_weather_ingest": tables.streaming_weather_ingest,
     "streaming_reconcile": tables.streaming_reconcile,
