@@ -17,15 +17,20 @@ from pyspark.sql import functions as F
 
 from hourwise.config import WEATHER_FIELDS, WEATHER_LEAD_RANGE, WEATHER_SOURCE, WEATHER_UNIT, ZONE
 
-PAYLOAD_SCHEMA = "hourly map<string,array<string>>, hourly_units map<string,string>"
+PAYLOAD_SCHEMA = "hourly map<string,string>, hourly_units map<string,string>"
 TIME_PATTERN = "yyyy-MM-dd'T'HH:mm"
 ID_COLUMNS = ["payload_id", "series_id", "requested_start", "requested_end", "fetched_at"]
 
 
 def parse(payloads: DataFrame) -> DataFrame:
-    """Adds `hourly` and `units` maps parsed from the JSON text."""
-    j = F.from_json(F.col("payload"), PAYLOAD_SCHEMA)
-    return payloads.select(*ID_COLUMNS, j.getField("hourly").alias("hourly"), j.getField("hourly_units").alias("units"))
+    """Adds `hourly` and `units` maps parsed from the JSON text.
+
+    Fields of `hourly` are read one by one: those that hold no array are left out and don't disturb the others.
+    """
+    parsed = payloads.select(*ID_COLUMNS, F.from_json(F.col("payload"), PAYLOAD_SCHEMA).alias("json"))
+    array = lambda _, text: F.when(text.startswith("["), F.from_json(text, "array<string>"))
+    fields = F.map_filter(F.transform_values("json.hourly", array), lambda _, values: values.isNotNull())
+    return parsed.select(*ID_COLUMNS, fields.alias("hourly"), F.col("json.hourly_units").alias("units"))
 
 
 def even_arrays(hourly: Column) -> Column:

@@ -65,3 +65,12 @@ def test_newest_fetch_wins(spark):
             (2, "s", dt.date(2026, 1, 1), dt.date(2026, 1, 1), utc(2026, 1, 2), old)]
     got = payloads.weather_store(spark.createDataFrame(rows, WEATHER_PAYLOADS), 2).orderBy("observed_at").collect()
     assert [r.apparent_temperature for r in got] == [11.0, 12.0]
+
+
+def test_fields_that_hold_no_array_disturb_no_others(spark):
+    odd = payload(hourly={"elevation": 3, "note": "made up", "model": {"name": "x"}, "nothing": None})
+    required = payload(hourly={"dew_point_2m_previous_day2": 5})
+    rows = frame(spark, [odd, required])
+    assert [(r.payload_id, r.reason) for r in payloads.payload_errors(rows, 2).collect()] == [(1, "missing_field")]
+    assert [r.apparent_temperature for r in payloads.weather_store(rows, 2).orderBy("observed_at").collect()] == [10.0, None]
+    assert {r.field for r in payloads.decode(rows).where("payload_id = 0").collect()} == set(json.loads(payload())["hourly"]) - {"time"}
