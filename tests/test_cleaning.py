@@ -74,3 +74,17 @@ def test_later_revision_wins_even_when_null(spark):
             ("a", ts, "300", utc(2026, 1, 6, 12))]
     got = raw_store(landed(spark, rows)).collect()
     assert len(got) == 1 and got[0].actual_load_mw is None
+
+
+def test_hourly_load_reads_no_provenance(spark, tmp_path):
+    """Area and source don't decide an hour's load, so they are neither read nor shuffled with its readings."""
+    path = str(tmp_path / "readings")
+    spark.sql(
+        "select 's' series_id, timestamp'2026-01-05 10:00:00' + make_interval(0, 0, 0, 0, 0, 15 * id) observed_at, "
+        "element_at(array('10', ' 20\t', 'n/a', '1,5'), cast(id + 1 as int)) actual_load_mw, 'a' area_code, 'x' source, "
+        "timestamp'2026-01-06' source_fetched_at from range(4)"
+    ).write.parquet(path)
+    found = hourly_load(spark.read.parquet(path))
+    assert [(r.actual_load_mw, r.valid_readings) for r in found.collect()] == [(15.0, 2)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "actual_load_mw" in plan and "area_code" not in plan and "source#" not in plan
