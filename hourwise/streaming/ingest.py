@@ -53,11 +53,16 @@ REJECTED = T.StructType(
 )
 
 
+# Bytes of landed files that one micro-batch takes. A batch has a fixed cost, which many small files would each pay alone.
+BATCH_BYTES = 1 << 30
+
+
 def landed_stream(spark: SparkSession, input_dir: str, name: str, schema: T.StructType,
-                  files_per_batch: int = 1) -> DataFrame:
-    """Stream of a landed table's files with an explicit schema."""
+                  files_per_batch: int = 1, bytes_per_batch: int | None = None) -> DataFrame:
+    """Stream of a landed table's files with an explicit schema, in batches of some files or, if given, some bytes."""
     pattern = table_path(input_dir, name).replace(".parquet", "*.parquet")
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    limit = ("maxFilesPerTrigger", files_per_batch) if bytes_per_batch is None else ("maxBytesPerTrigger", bytes_per_batch)
+    return spark.readStream.schema(schema).option(*limit).parquet(pattern)
 
 
 def _log_schema(schema: T.StructType) -> T.StructType:
@@ -156,7 +161,7 @@ class LoadIngest:
 
 def streaming_load_ingest(spark: SparkSession, input_dir: str, root: str) -> DataFrame:
     ingest = LoadIngest(spark, root)
-    ingest.run(landed_stream(spark, input_dir, "load_readings", LOAD_READINGS))
+    ingest.run(landed_stream(spark, input_dir, "load_readings", LOAD_READINGS, bytes_per_batch=BATCH_BYTES))
     return ingest.current()
 
 

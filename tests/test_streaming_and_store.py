@@ -9,7 +9,7 @@ from hourwise.functions.scoring import conformal_score
 from hourwise.operators.hourly import hourly_load
 from hourwise.plans import forecasts, tables
 from hourwise.sources.tables import read_table
-from hourwise.streaming.ingest import LoadIngest, WeatherIngest, landed_stream
+from hourwise.streaming.ingest import LoadIngest, WeatherIngest, landed_stream, streaming_load_ingest
 from hourwise.sources.payloads import weather_store
 from hourwise.sources.tables import LOAD_READINGS, WEATHER_PAYLOADS
 
@@ -36,6 +36,14 @@ def test_streamed_readings_equal_batch_and_restart_changes_nothing(spark, data_d
     assert_same(ingest.current().toPandas(), batch.toPandas())
 
 
+def test_small_files_share_a_batch(spark, data_dir):
+    folder = split_copy(spark, os.path.join(data_dir, "sf0.001"), "load_readings", 5)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    streamed = streaming_load_ingest(spark, folder, root).toPandas()
+    assert_same(streamed, hourly_load(read_table(spark, folder, "load_readings")).toPandas())
+    assert len([name for name in os.listdir(f"{root}/hour_states") if name.startswith("_batch=")]) == 1
+
+
 def test_replayed_batch_is_harmless(spark, data_dir):
     src = os.path.join(data_dir, "sf0.001")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
