@@ -197,7 +197,7 @@ class WeatherIngest:
 
 def streaming_weather_ingest(spark: SparkSession, input_dir: str, root: str) -> DataFrame:
     ingest = WeatherIngest(spark, root)
-    ingest.run(landed_stream(spark, input_dir, "weather_payloads", WEATHER_PAYLOADS))
+    ingest.run(landed_stream(spark, input_dir, "weather_payloads", WEATHER_PAYLOADS, bytes_per_batch=BATCH_BYTES))
     return ingest.current().select("series_id", "observed_at", "apparent_temperature", "dew_point_2m", "payload_id")
 
 
