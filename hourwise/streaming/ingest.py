@@ -261,5 +261,5 @@ class StreamingReconcile:
 
 def streaming_reconcile(spark: SparkSession, input_dir: str, root: str) -> DataFrame:
     job = StreamingReconcile(spark, input_dir, root)
-    job.run(landed_stream(spark, input_dir, "load_readings", LOAD_READINGS))
+    job.run(landed_stream(spark, input_dir, "load_readings", LOAD_READINGS, bytes_per_batch=BATCH_BYTES))
     return job.current()
