@@ -1,9 +1,12 @@
 """Cleaning and hourly means: junk, duplicates, conflicts and gaps."""
 
 import datetime as dt
+import re
 
-from hourwise.operators.hourly import hourly_load
-from hourwise.operators.readings import conflicts_report, raw_store
+from pyspark.sql import functions as F
+
+from hourwise.operators.hourly import hour_states, hourly_load
+from hourwise.operators.readings import conflicts_report, latest_revisions, raw_store
 
 from frames import landed, quarter_hours, utc
 
@@ -88,3 +91,29 @@ def test_hourly_load_reads_no_provenance(spark, tmp_path):
     assert [(r.actual_load_mw, r.valid_readings) for r in found.collect()] == [(15.0, 2)]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "actual_load_mw" in plan and "area_code" not in plan and "source#" not in plan
+
+
+def test_readings_are_sorted_by_a_number_for_each_hour(spark):
+    """Names that begin alike make sorting slow, so they must not lead; one hour of one series stays one group."""
+    rows = series_rows("meter-1", utc(2026, 1, 5, 10), ["1", "2", "3", None, "5"]) + series_rows("meter-2", utc(2026, 1, 5, 10), ["1"])
+    latest = latest_revisions(landed(spark, rows), by_hour=True)
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Sort \[(\w+)#", plan) == ["place"]
+    groups = latest.groupBy("place").agg(F.countDistinct("series_id", "hour").alias("hours"), F.count("*").alias("n")).collect()
+    assert sorted((r.hours, r.n) for r in groups) == [(1, 1), (1, 1), (1, 4)]
+
+
+def test_a_missing_text_beside_a_value_is_a_conflict(spark):
+    at = utc(2026, 1, 5, 10)
+    rows = [("a", at, "1"), ("a", at, None), ("b", at, None), ("b", at, None), ("c", at, "1"), ("c", at, "1")]
+    for by_hour in (False, True):
+        found = latest_revisions(landed(spark, rows), by_hour).orderBy("series_id").collect()
+        assert [r.conflict for r in found] == [True, False, False]
+
+
+def test_instants_are_counted_in_the_pass_that_makes_hourly_means(spark):
+    at, later = utc(2026, 1, 5, 10), utc(2026, 2, 1)
+    rows = [("a", at, "1"), ("a", at, "3", later), ("a", utc(2026, 1, 5, 10, 30), "5"), ("a", utc(2026, 1, 5, 11), "7")]
+    revised = F.count_if(F.col("first_fetch") != F.col("source_fetched_at")).alias("revised")
+    found = hour_states(landed(spark, rows), revised, F.count("*").alias("instants")).orderBy("hour").collect()
+    assert [(r.actual_load_mw, r.revised, r.instants) for r in found] == [(4.0, 1, 2), (7.0, 0, 1)]
