@@ -74,3 +74,9 @@ def test_fields_that_hold_no_array_disturb_no_others(spark):
     assert [(r.payload_id, r.reason) for r in payloads.payload_errors(rows, 2).collect()] == [(1, "missing_field")]
     assert [r.apparent_temperature for r in payloads.weather_store(rows, 2).orderBy("observed_at").collect()] == [10.0, None]
     assert {r.field for r in payloads.decode(rows).where("payload_id = 0").collect()} == set(json.loads(payload())["hourly"]) - {"time"}
+
+
+def test_each_payload_is_parsed_once(spark, capsys):
+    payloads.weather_store(frame(spark, [payload()]).checkpoint(), 2).explain()
+    # One call reads the payload, the other one its arrays.
+    assert capsys.readouterr().out.count("from_json(") == 2
