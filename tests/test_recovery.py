@@ -7,7 +7,7 @@ import pytest
 from frames import landed, local, utc
 
 from hourwise.plans import recovery
-from hourwise.sources import intake
+from hourwise.sources import intake, store
 from hourwise.sources.tables import WEATHER_PAYLOADS
 
 EARLY, LATE = utc(2026, 1, 20), utc(2026, 2, 1)
@@ -100,3 +100,10 @@ def test_weather_backfill_counts_its_own_window(spark, tmp_path):
             assert found == [(dt.date(2026, 1, 4), dt.date(2026, 1, 5), 24, 24)]
 
 
+
+
+def test_stored_rows_are_sorted_only_once_to_find_the_newest(spark, tmp_path, capsys):
+    rows = spark.range(5).selectExpr("'s' series_id", "id", "'a' text")
+    store.append_batch(rows, str(tmp_path / "log"), "one")
+    store.read_latest(spark, str(tmp_path / "log"), rows.schema, ["series_id", "id"]).explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
